@@ -19,6 +19,7 @@ from settlekit.plans import loading as LD
 from settlekit.session import new_work_dir
 from settlekit.sources.store import TableStore
 from settlekit.sources.tables import load, read_table as read_any, table_path
+from settlekit.streaming import streams as ST
 
 c = F.col
 RUN_TS = datetime(2025, 8, 1, 12, 0, 0)
@@ -164,3 +165,28 @@ def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Example read: acquirer payout lines of the bank statement, projected and filtered at the scan."""
     return read_any(spark, table_path(data_dir, "bank_lines"), ["line_id", "account", "posted_at", "amount"],
                     "amount > 0 AND description LIKE '%Triangulo%'")
+
+
+def latest_entries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest version per key maintained by streaming over the statement lines."""
+    return ST.latest_entries_stream(spark, data_dir, new_work_dir(spark, "latest-stream"),
+                                    glob="statement_lines.parquet")
+
+
+def bank_deposits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily acquirer credits maintained by streaming over the bank lines."""
+    return ST.bank_deposits_stream(spark, data_dir, new_work_dir(spark, "bank-stream"), glob="bank_lines.parquet")
+
+
+def deposit_match_stream(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Deposit match over streamed statement files and bank lines."""
+    return ST.deposit_match_stream(spark, data_dir, data_dir, new_work_dir(spark, "deposit-stream"), run_ts=run_ts,
+                                   statement_glob="statement_lines.parquet", bank_glob="bank_lines.parquet")
+
+
+def ingest_stream(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """The daily ingest driven by a stream of landing events."""
+    t = _inputs(spark, data_dir)
+    return ST.ingest_stream(spark, data_dir, t["landing_files"], t["statement_lines"], t["extract_lines"],
+                            t["load_ledger"], t["bank_lines"], t["advance_overrides"],
+                            new_work_dir(spark, "ingest-stream"), run_ts, landing_glob="landing_files.parquet")
