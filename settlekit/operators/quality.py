@@ -80,10 +80,20 @@ def field_rules() -> list[tuple[str, Column]]:
         ("receivable_op_amount", statement_amount_ok(c("receivable_op_amount"))),
         ("record_seq", _len_is(c("record_seq"), 6)),
     ]
+    assert [n for n, _ in rules] == FIELD_RULE_NAMES
     return rules
 
 
-FIELD_RULE_NAMES = [name for name, _ in field_rules()]
+# Fields with a rule, in the order of ``field_rules`` (bit i of a record's mask).
+FIELD_RULE_NAMES = [
+    "record_type", "store_id", "nsu", "sale_date", "sale_time", "entry_type", "entry_date",
+    "product_kind", "capture_method", "sale_gross", "sale_fee", "sale_net", "card_number", "inst_no",
+    "inst_count", "inst_nsu", "inst_gross", "inst_fee", "inst_net", "bank", "branch", "account",
+    "auth_code", "brand", "product", "interchange_fee", "admin_fee", "inst_interchange_fee", "txn_type",
+    "country", "selling_merchant", "paying_merchant", "payee_tax_id", "original_due_date",
+    "debit_balance_flag", "resend_flag", "origin_nsu", "receivable_op_no", "receivable_op_seq",
+    "receivable_op_type", "receivable_op_amount", "record_seq",
+]
 
 # Table-level rules checked on typed records, after the field rules.
 CONSTRAINT_RULES = ["not_null", "negative_amount", "year_before_2000", "tax_id"]
