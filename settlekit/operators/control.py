@@ -148,3 +148,52 @@ def late_files(manifest: DataFrame, landing: DataFrame, envelope: DataFrame, ext
     days = F.datediff(F.to_date("first_seen"), c("generated"))
     return (j.select("file_name", "generated", "first_seen", days.cast("int").alias("days_late"))
             .filter(c("days_late") > threshold_days))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# control jobs return; tests compare the jobs with it.
+FILE_MANIFEST_SQL = """
+WITH named AS (
+  SELECT regexp_extract(file_name, '[^/]*$') AS file_name, folder, size_bytes
+  FROM landing_files WHERE folder IN ('inbox', 'archive')
+)
+SELECT file_name,
+       CASE WHEN contains(file_name, 'TRICARD') THEN 'B' ELSE 'A' END AS family,
+       CASE WHEN NOT contains(file_name, 'TRICARD') THEN NULL
+            WHEN contains(file_name, '_VENDA.') THEN 'VENDA'
+            WHEN contains(file_name, '_FINANCEIRO.') THEN 'FINANCEIRO'
+            WHEN contains(file_name, '_SALDO.') THEN 'SALDO' END AS kind,
+       bool_or(folder = 'inbox') AS in_inbox,
+       bool_or(folder = 'archive') AS in_archive,
+       CASE WHEN bool_or(folder = 'archive') THEN 'archive' ELSE 'inbox' END AS folder,
+       CASE WHEN bool_or(folder = 'archive') THEN max(size_bytes) FILTER (WHERE folder = 'archive')
+            ELSE max(size_bytes) FILTER (WHERE folder = 'inbox') END AS size_bytes
+FROM named
+WHERE contains(file_name, 'EXTRATO') OR contains(file_name, 'TRICARD')
+GROUP BY file_name
+"""
+
+FILE_WORKLIST_SQL = f"""
+WITH manifest AS ({FILE_MANIFEST_SQL}),
+j AS (SELECT m.*, l.status FROM manifest m LEFT JOIN load_ledger l USING (file_name)),
+r AS (
+  SELECT file_name, family, kind, folder,
+         CASE WHEN in_inbox AND NOT in_archive AND status IS NULL THEN 'new'
+              WHEN in_archive AND status IS NULL THEN 'unregistered'
+              WHEN status = 'ERRO' THEN 'retry'
+              WHEN in_inbox AND status <> 'SUCESSO' THEN 'unfinished' END AS reason
+  FROM j
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+FILE_DESYNC_SQL = f"""
+WITH manifest AS ({FILE_MANIFEST_SQL})
+SELECT m.file_name, 'DESINCRONIZADO' AS status
+FROM manifest m JOIN load_ledger l USING (file_name)
+WHERE m.in_inbox AND NOT m.in_archive AND l.status = 'SUCESSO'
+"""
+
+LEDGER_STATUS_SQL = """
+SELECT file_name, status, error, generated_on, processed_at FROM load_ledger
+"""

@@ -254,3 +254,15 @@ def entry_version_history(fact: DataFrame) -> DataFrame:
         .alias("entry_type_changed"),
         F.when(F.row_number().over(w) > 1, ~(c("_net").eqNullSafe(prev("_net")))).alias("net_changed"),
     )
+
+
+# Reference SQL (DuckDB) of the bank side of the daily match.
+BANK_DEPOSITS_SQL = """
+SELECT CAST(posted_at AS DATE) AS posted_date,
+       CAST(sum(amount) AS DECIMAL(15,2)) AS received,
+       min(line_id) AS bank_id,
+       count(*) AS n_lines
+FROM bank_lines
+WHERE contains(description, 'Triangulo') AND NOT contains(description, 'Antecipação')
+GROUP BY 1
+"""

@@ -190,3 +190,37 @@ def typed_entries(details: DataFrame, keep: list[str] | None = None) -> DataFram
     """Detail records cast to types with codes decoded; unparsable values are null."""
     return details.select("file_name", "line_no", *typed_columns(), *(keep or []))
 
+
+
+# Reference SQL (DuckDB) of the statement envelope: line 1 and the last line of each file.
+STATEMENT_ENVELOPE_SQL = """
+WITH l AS (SELECT DISTINCT file_name, line_no, line FROM statement_lines),
+b AS (
+  SELECT file_name,
+         max(line) FILTER (WHERE line_no = 1) AS first_line,
+         arg_max(line, line_no) AS last_line,
+         max(line_no) AS last_line_no
+  FROM l GROUP BY file_name
+),
+f AS (
+  SELECT *, coalesce(starts_with(first_line, 'A0'), false) AS h,
+         coalesce(starts_with(last_line, 'A9'), false) AS t
+  FROM b
+)
+SELECT file_name,
+       h AS has_header,
+       CASE WHEN h THEN substring(first_line, 3, 6) END AS layout_version,
+       CASE WHEN h THEN substring(first_line, 9, 8) END AS generated_on,
+       CASE WHEN h THEN substring(first_line, 17, 6) END AS generated_time,
+       CASE WHEN h THEN substring(first_line, 23, 6) END AS movement_id,
+       CASE WHEN h THEN trim(substring(first_line, 29, 30), ' ' || chr(9) || chr(13) || chr(10)) END AS acquirer_name,
+       CASE WHEN h THEN substring(first_line, 59, 4) END AS sender,
+       CASE WHEN h THEN substring(first_line, 63, 9) END AS recipient,
+       CASE WHEN h THEN substring(first_line, 72, 1) END AS processing_type,
+       CASE WHEN h THEN substring(first_line, 73, 6) END AS header_seq,
+       t AS has_trailer,
+       CASE WHEN t THEN substring(last_line, 3, 6) END AS declared_records,
+       CASE WHEN t THEN substring(last_line, 9, 6) END AS trailer_seq,
+       CAST(last_line_no AS INTEGER) AS last_line_no
+FROM f
+"""
