@@ -62,8 +62,11 @@ def bank_deposits_stream(spark: SparkSession, source: str, work_dir: str, includ
     log = f"{work_dir}/bank_daily_log"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log)
 
+    if not _exists(spark, log):
+        spark.createDataFrame([], "posted_date date, received decimal(15,2), bank_id bigint, n_lines bigint, "
+                                  "batch_id bigint").write.parquet(log)
     _run(daily.writeStream.outputMode("update").foreachBatch(emit), f"{work_dir}/checkpoints/bank")
     return current_bank_deposits(spark, work_dir)
 
