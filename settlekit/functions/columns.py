@@ -48,26 +48,39 @@ def all_digits(c: Column | str, n: int | None = None, min_n: int = 1, max_n: int
     return F.coalesce(c.rlike(pattern), F.lit(False))
 
 
+# Positions (1-based start) of year, month and day in the date formats used.
+DATE_PARTS = {"yyyyMMdd": (1, 5, 7), "ddMMyyyy": (5, 3, 1)}
+
+
 def real_date(c: Column | str, fmt: str) -> Column:
-    """Parse 8 digits as a date in ``fmt``; null unless it is a real calendar date."""
+    """Parse 8 digits as a date in ``fmt``; null unless it is a real calendar date.
+
+    The parts are checked arithmetically (month 1-12, day within the month,
+    year from 1), which avoids a formatter parse per row.
+    """
     c = col_or(c)
-    return F.when(all_digits(c, 8), F.try_to_date(c, fmt))
+    yp, mp, dp = DATE_PARTS[fmt]
+    y = F.substring(c, yp, 4).try_cast("int")
+    m = F.substring(c, mp, 2).try_cast("int")
+    d = F.substring(c, dp, 2).try_cast("int")
+    ok = F.coalesce(all_digits(c, 8) & (y >= 1) & m.between(1, 12) & (d >= 1), F.lit(False))
+    # Month start of a valid (year, month); a fixed date otherwise, so it never fails.
+    first = F.make_date(F.when(ok, y).otherwise(F.lit(2000)), F.when(ok, m).otherwise(F.lit(1)), F.lit(1))
+    return F.when(ok & (d <= F.dayofmonth(F.last_day(first))), F.date_add(first, d - 1))
 
 
 def statement_amount_ok(c: Column | str) -> Column:
     """Amount text accepted by the statement rules: 3+ digits, or digits with one dot."""
-    c = col_or(c)
-    return F.coalesce(c.rlike("^([0-9]{3,}|[0-9]*\\.[0-9]*)\\z") & c.rlike("[0-9]"), F.lit(False))
+    return F.coalesce(col_or(c).rlike("^([0-9]{3,}|[0-9]+\\.[0-9]*|\\.[0-9]+)\\z"), F.lit(False))
 
 
 def statement_amount(c: Column | str) -> Column:
     """Decimal value of a statement amount: digits are cents, a dotted value is literal."""
     c = col_or(c)
-    cents = c.try_cast("decimal(20,0)")
-    return (
-        F.when(all_digits(c, min_n=3), (cents * F.lit(0.01).cast("decimal(3,2)")).try_cast(MONEY))
-        .when(statement_amount_ok(c), c.try_cast(MONEY))
-    )
+    return F.when(statement_amount_ok(c), F.when(
+        F.locate(".", c) == 0,
+        (c.try_cast("decimal(20,0)") * F.lit(0.01).cast("decimal(3,2)")).try_cast(MONEY),
+    ).otherwise(c.try_cast(MONEY)))
 
 
 def extract_money(c: Column | str) -> Column:

@@ -42,7 +42,7 @@ def fee_by_product(fact: DataFrame, month: date | str | None = None) -> DataFram
         F.sum("sale_net").cast(SUM).alias("net"))
     return agg.select(
         "product", "n_sales", "gross", "net", (c("gross") - c("net")).cast(SUM).alias("fee"),
-        (F.try_divide(c("gross") - c("net"), c("gross")) * 100).cast("double").alias("fee_pct"),
+        (F.try_divide((c("gross") - c("net")).cast("double"), c("gross").cast("double")) * 100).alias("fee_pct"),
     )
 
 
@@ -171,7 +171,7 @@ def reprice_totals(by_month: DataFrame) -> DataFrame:
                      F.coalesce(F.sum("simulated_fee"), F.lit(0)).cast(SUM).alias("total_simulated"))
     diff = (c("total_simulated") - c("total_actual")).cast(SUM)
     return t.select("total_actual", "total_simulated", diff.alias("diff"),
-                    (F.try_divide(diff, c("total_actual")) * 100).cast("double").alias("diff_pct"))
+                    (F.try_divide(diff.cast("double"), c("total_actual").cast("double")) * 100).alias("diff_pct"))
 
 
 def newest_sales(fact: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -116,6 +116,35 @@ def constraint_rules(required: tuple[str, ...]) -> list[tuple[str, Column]]:
 ALL_RULE_NAMES = FIELD_RULE_NAMES + CONSTRAINT_RULES
 
 
+# Fields whose rule holds exactly when their typed value parses, so on typed
+# records the rule is a null test and the text is not parsed twice.
+PARSED_FIELDS = {
+    "nsu", "sale_date", "entry_type", "entry_date", "capture_method", "sale_gross", "sale_fee",
+    "sale_net", "inst_no", "inst_count", "inst_nsu", "inst_gross", "inst_fee", "inst_net", "brand",
+    "product", "interchange_fee", "admin_fee", "inst_interchange_fee", "txn_type", "original_due_date",
+    "receivable_op_amount",
+}
+
+
+@lru_cache(maxsize=None)
+def typed_field_mask() -> Column:
+    """The field-rule mask computed on typed records (see ``PARSED_FIELDS``).
+
+    Expects the typed columns plus the raw ``record_type``, ``record_seq`` and
+    ``origin_nsu_text`` (trimmed, before padding).  Equal to :func:`field_mask`
+    on the detail text.
+    """
+    raw = {"origin_nsu": "origin_nsu_text"}
+    mask = F.lit(0).cast("long")
+    for i, (name, ok) in enumerate(field_rules()):
+        if name in PARSED_FIELDS:
+            ok = c(name).isNotNull()
+        elif name in raw:
+            ok = all_digits(c(raw[name]), min_n=1, max_n=6)
+        mask = mask.bitwiseOR(F.when(~ok, F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
+    return mask
+
+
 @lru_cache(maxsize=None)
 def field_mask() -> Column:
     """Bit mask of the broken field rules of one detail record (bit i = rule i)."""

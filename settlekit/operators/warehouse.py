@@ -27,11 +27,16 @@ VERSION = ["file_ts", "file_name", "line_no"]
 
 
 def checked_entries(lines: DataFrame) -> DataFrame:
-    """Typed detail records with ``_mask``, the bits of every field and table rule they break."""
+    """Typed detail records with ``_mask``, the bits of every field and table rule they break.
+
+    Fields that parse into a typed value are checked by a null test on that
+    value, so each field's text is parsed once.
+    """
     details = statement_details(lines)
-    typed = details.select("file_name", "line_no", *typed_columns(), Q.field_mask().alias("_fmask"))
-    return typed.select(*[c(n) for n in ["file_name", "line_no"] + TYPED_COLUMNS],
-                        c("_fmask").bitwiseOR(Q.constraint_mask(REQUIRED_TYPED)).alias("_mask"))
+    typed = details.select("file_name", "line_no", *typed_columns(), "record_type", "record_seq",
+                           c("origin_nsu").alias("origin_nsu_text"))
+    mask = Q.typed_field_mask().bitwiseOR(Q.constraint_mask(REQUIRED_TYPED))
+    return typed.select(*[c(n) for n in ["file_name", "line_no"] + TYPED_COLUMNS], mask.alias("_mask"))
 
 
 def statement_verdicts(lines: DataFrame, version: str = L.STATEMENT_LAYOUT_VERSION,
