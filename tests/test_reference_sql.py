@@ -7,8 +7,9 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from settlekit.operators import control, reconcile, statement
+from settlekit.operators import control, entries_reference as ER, reconcile, statement, warehouse
 from settlekit.plans import jobs
+from settlekit.sources.tables import load
 
 TABLES = ["statement_lines", "extract_lines", "landing_files", "load_ledger", "bank_lines",
           "advance_overrides", "product_rates", "band_rates"]
@@ -20,6 +21,23 @@ CASES = {
     "ledger_status": (jobs.ledger_status, control.LEDGER_STATUS_SQL),
     "bank_deposits": (jobs.bank_deposits, reconcile.BANK_DEPOSITS_SQL),
     "statement_envelope": (jobs.statement_envelope, statement.STATEMENT_ENVELOPE_SQL),
+    "statement_details": (jobs.statement_details, ER.STATEMENT_DETAILS_SQL),
+    "typed_entries": (jobs.typed_entries, ER.TYPED_ENTRIES_SQL),
+    "statement_verdicts": (lambda spark, d: warehouse.statement_verdicts(load(spark, d, "statement_lines")),
+                           ER.STATEMENT_VERDICTS_SQL),
+    "fact_entries": (jobs.fact_entries, ER.FACT_ENTRIES_SQL),
+    "latest_entries": (jobs.latest_entries, ER.LATEST_ENTRIES_SQL),
+    "expected_deposits": (jobs.expected_deposits, ER.EXPECTED_DEPOSITS_SQL),
+    "deposit_match": (jobs.deposit_match, ER.DEPOSIT_MATCH_SQL),
+    "fee_by_product": (jobs.fee_by_product, ER.FEE_BY_PRODUCT_SQL),
+    "unmatched_bank_credits": (jobs.unmatched_bank_credits, ER.UNMATCHED_BANK_CREDITS_SQL),
+    "master_base": (jobs.master_base, ER.MASTER_BASE_SQL),
+    "dim_date": (jobs.dim_date, ER.DIM_DATE_SQL),
+    "dim_product": (jobs.dim_product, ER.DIM_PRODUCT_SQL),
+    "dim_brand": (jobs.dim_brand, ER.DIM_BRAND_SQL),
+    "monthly_fee_mix": (jobs.monthly_fee_mix, ER.MONTHLY_FEE_MIX_SQL),
+    "store_daily_sales": (jobs.store_daily_sales, ER.STORE_DAILY_SALES_SQL),
+    "fee_by_band": (jobs.fee_by_band, ER.FEE_BY_BAND_SQL),
 }
 
 
