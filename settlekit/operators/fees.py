@@ -57,6 +57,13 @@ def monthly_fee_mix(fact: DataFrame, min_instalments: int = 1) -> DataFrame:
                  F.sum(c("sale_gross") - c("sale_net")).cast(SUM).alias("actual_fee")))
 
 
+def bounded(df: DataFrame, max_rows: int = MAX_RATE_CARD_ROWS) -> DataFrame:
+    """``df`` after checking it has at most ``max_rows`` rows, so it may be broadcast."""
+    if df.limit(max_rows + 1).count() > max_rows:
+        raise ValueError(f"table has more than {max_rows} rows; too large to broadcast")
+    return df
+
+
 def checked_product_rates(rates: DataFrame) -> DataFrame:
     """Validate a product rate card; raise ``ValueError`` when it is malformed.
 
@@ -156,7 +163,7 @@ def default_rate_card(brands: DataFrame, band_rates: DataFrame) -> DataFrame:
 
 def reprice_by_band(by_band: DataFrame, card: DataFrame, monthly_fee: float | str = 0) -> DataFrame:
     """Monthly actual fee against the simulated one (rate card plus a fixed monthly charge)."""
-    j = by_band.join(F.broadcast(card.select("brand", "band", "rate_pct")), ["brand", "band"], "left")
+    j = by_band.join(F.broadcast(bounded(card.select("brand", "band", "rate_pct"))), ["brand", "band"], "left")
     sim = percent_of(c("volume"), F.coalesce(c("rate_pct"), F.lit(0).cast("decimal(9,4)")))
     fixed = F.lit(str(monthly_fee)).cast("decimal(20,2)")
     return (j.groupBy("month")
@@ -189,7 +196,7 @@ def fee_rate_audit(fact: DataFrame, rates: DataFrame, threshold: float | str = "
     """
     s = newest_sales(fact, ["product", "inst_count", "sale_gross", "sale_fee"])
     plan = F.when(c("inst_count") >= 1, F.lit("parcelado")).otherwise(F.lit("a_vista"))
-    card = F.broadcast(rates.select("product", "plan", "rate_pct").dropDuplicates(["product", "plan"]))
+    card = F.broadcast(bounded(rates.select("product", "plan", "rate_pct").dropDuplicates(["product", "plan"])))
     j = s.withColumn("plan", plan).join(card, ["product", "plan"]).filter(c("sale_gross") != 0)
     t = F.lit(str(threshold)).cast("decimal(9,4)")
     gap = F.abs(c("sale_fee") * 100 - c("rate_pct") * c("sale_gross"))

@@ -196,11 +196,17 @@ def reconciliation_master(fact: DataFrame, overrides: DataFrame, deposits: DataF
 
 
 def reconcile_counts(deposits: DataFrame, master: DataFrame) -> DataFrame:
-    """The four refresh counts in one row."""
-    d = deposits.agg(F.count("*").alias("deposit_dates"),
-                     F.count_if(c("match_status").isin("ok", "divergente")).alias("dates_with_bank"))
-    m = master.agg(F.count("*").alias("master_rows"), F.count_if(c("advanced")).alias("overrides_applied"))
-    return d.crossJoin(m)
+    """The four refresh counts in one row (one aggregation over both tables, no join)."""
+    zero = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    d = deposits.select(one.alias("deposit_dates"),
+                        F.when(c("match_status").isin("ok", "divergente"), one).otherwise(zero).alias("dates_with_bank"),
+                        zero.alias("master_rows"), zero.alias("overrides_applied"))
+    m = master.select(zero.alias("deposit_dates"), zero.alias("dates_with_bank"), one.alias("master_rows"),
+                      F.when(c("advanced"), one).otherwise(zero).alias("overrides_applied"))
+    both = d.unionByName(m)
+    return both.agg(*[F.coalesce(F.sum(n), zero).alias(n)
+                      for n in ["deposit_dates", "dates_with_bank", "master_rows", "overrides_applied"]])
 
 
 def unmatched_bank_credits(deposits: DataFrame, expected: DataFrame) -> DataFrame:
