@@ -26,6 +26,13 @@ LATEST_COLUMNS = ["nsu", "inst_no", "file_name", "line_no", "file_ts", "entry_ty
                   "product_kind"]
 
 
+def latest_schema() -> str:
+    """Column types of :func:`latest_entries` output."""
+    return ("nsu bigint, inst_no int, file_name string, line_no int, file_ts timestamp_ntz, entry_type string, "
+            "entry_date date, sale_date date, sale_gross decimal(15,2), sale_net decimal(15,2), "
+            "inst_net decimal(15,2), inst_count int, product string, brand string, product_kind string")
+
+
 def newest_per_key(df: DataFrame, key: Sequence[str] = KEY, version: Sequence[str] = VERSION) -> DataFrame:
     """Keep the row with the greatest version in each key.
 

@@ -12,6 +12,7 @@ tables do not depend on the order of arrival or the micro-batch split.
 
 from __future__ import annotations
 
+import time
 import uuid
 from datetime import datetime
 
@@ -49,7 +50,7 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> None:
 
 def bank_deposits_stream(spark: SparkSession, source: str, work_dir: str, include: str = "Triangulo",
                          exclude: str = "Antecipação", glob: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, on_batch=None) -> DataFrame:
     """Running daily acquirer credits from a stream of bank lines.
 
     A line id delivered twice counts once (streaming de-duplication keeps the
@@ -63,6 +64,8 @@ def bank_deposits_stream(spark: SparkSession, source: str, work_dir: str, includ
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log)
+        if on_batch is not None:
+            on_batch(batch.select(c("posted_date").alias("settlement_date")).distinct())
 
     if not _exists(spark, log):
         spark.createDataFrame([], "posted_date date, received decimal(15,2), bank_id bigint, n_lines bigint, "
@@ -86,7 +89,7 @@ def _accepted_entries_sink(work_dir: str):
 
 
 def latest_entries_stream(spark: SparkSession, source: str, work_dir: str, glob: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, on_batch=None) -> DataFrame:
     """Newest version per receivable key, kept current as statement files stream in.
 
     Two chained queries: the first validates each micro-batch's files and
@@ -107,7 +110,15 @@ def latest_entries_stream(spark: SparkSession, source: str, work_dir: str, glob:
     log = f"{work_dir}/latest_log"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        touched = None
+        if on_batch is not None and _exists(spark, log):
+            # Dates the changed keys contributed to before this batch.
+            before = current_latest_entries(spark, work_dir).join(batch.select(*R.KEY), R.KEY, "left_semi")
+            touched = before.select(c("entry_date").alias("settlement_date"))
         batch.write.mode("append").parquet(log)
+        if on_batch is not None:
+            now = batch.select(c("v.entry_date").alias("settlement_date"))
+            on_batch((now if touched is None else now.unionByName(touched)).distinct())
 
     _run(newest.writeStream.outputMode("update").foreachBatch(emit), f"{work_dir}/checkpoints/latest")
     return current_latest_entries(spark, work_dir)
@@ -122,11 +133,51 @@ def current_latest_entries(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def deposit_match_stream(spark: SparkSession, statement_source: str, bank_source: str, work_dir: str,
                          tolerance: str = "0.02", run_ts: datetime | None = None,
-                         statement_glob: str | None = None, bank_glob: str | None = None) -> DataFrame:
-    """Daily deposit match over the current state of both streams."""
-    latest = latest_entries_stream(spark, statement_source, f"{work_dir}/entries", statement_glob)
-    bank = bank_deposits_stream(spark, bank_source, f"{work_dir}/bank", glob=bank_glob)
-    return R.deposit_match(R.expected_deposits(latest), bank, tolerance, run_ts)
+                         statement_glob: str | None = None, bank_glob: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily deposit match kept current while statement files and bank lines stream in.
+
+    After every micro-batch of either stream, the dates its changes touched
+    (a key's old and new entry dates, a bank line's posting date) are matched
+    again against the current state of both streams and appended to a change
+    log; a date left without expected deposits gets a deletion marker.  The
+    current table is the newest log row per date.  Both streams checkpoint,
+    so a restart resumes exactly.
+    """
+    entries_dir, bank_dir, log = f"{work_dir}/entries", f"{work_dir}/bank", f"{work_dir}/deposit_log"
+
+    def rematch(dates: DataFrame) -> None:
+        latest = (current_latest_entries(spark, entries_dir) if _exists(spark, f"{entries_dir}/latest_log")
+                  else spark.createDataFrame([], R.latest_schema()))
+        bank = (current_bank_deposits(spark, bank_dir) if _exists(spark, f"{bank_dir}/bank_daily_log")
+                else spark.createDataFrame([], "posted_date date, received decimal(15,2), bank_id bigint, n_lines bigint"))
+        wanted = dates.filter(c("settlement_date").isNotNull()).select(c("settlement_date").alias("entry_date"))
+        expected = R.expected_deposits(latest.join(wanted, "entry_date", "left_semi"))
+        matched = R.deposit_match(expected, bank, tolerance, run_ts).withColumn("deleted", F.lit(False))
+        gone = (wanted.select(c("entry_date").alias("settlement_date"))
+                .join(expected.select("settlement_date"), "settlement_date", "left_anti")
+                .select("settlement_date", *[F.lit(None).cast(t).alias(n) for n, t in DEPOSIT_FIELDS],
+                        F.lit(True).alias("deleted")))
+        (matched.unionByName(gone).withColumn("seq", F.lit(time.time_ns()))
+         .write.mode("append").parquet(log))
+
+    latest_entries_stream(spark, statement_source, entries_dir, statement_glob, max_files_per_trigger,
+                          on_batch=rematch)
+    bank_deposits_stream(spark, bank_source, bank_dir, glob=bank_glob, max_files_per_trigger=max_files_per_trigger,
+                         on_batch=rematch)
+    return current_deposit_match(spark, work_dir)
+
+
+DEPOSIT_FIELDS = [("expected", "decimal(15,2)"), ("n_entries", "bigint"), ("bank_id", "bigint"),
+                  ("received", "decimal(15,2)"), ("difference", "decimal(15,2)"), ("match_status", "string"),
+                  ("matched_at", "timestamp_ntz")]
+
+
+def current_deposit_match(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Newest change per settlement date, without deleted dates."""
+    log = spark.read.parquet(f"{work_dir}/deposit_log")
+    newest = R.newest_per_key(log, key=["settlement_date"], version=["seq"])
+    return newest.filter(~c("deleted")).select("settlement_date", *[n for n, _ in DEPOSIT_FIELDS])
 
 
 def ingest_stream(spark: SparkSession, landing_source: str, landing: DataFrame, statement_lines: DataFrame,

@@ -91,3 +91,20 @@ def test_retract_then_reload_restores(spark, small_dir, scratch):
     out = LD.retract_and_reload(store, lines, xlines, names, RUN_TS)
     assert rows(store.visible("entries").drop("loaded_at", "load_id")) == before
     assert {r.status for r in out.collect()} <= {"SUCESSO", None}
+
+
+def test_deposit_stream_equals_batch_with_late_files(spark, small_dir, scratch):
+    lines = load(spark, small_dir, "statement_lines")
+    bank = load(spark, small_dir, "bank_lines")
+    s_src, b_src = os.path.join(scratch, "s"), os.path.join(scratch, "b")
+    month = F.substring(F.element_at(F.split("file_name", "_"), 4), 1, 6)
+    # Statement files arrive newest month first; bank lines in two halves.
+    for m in sorted({r[0] for r in lines.select(month).distinct().collect()}, reverse=True):
+        lines.filter(month == m).coalesce(1).write.mode("append").parquet(s_src)
+    for k in [1, 0]:
+        bank.filter(F.col("line_id") % 2 == k).coalesce(1).write.mode("append").parquet(b_src)
+    got = ST.deposit_match_stream(spark, s_src, b_src, os.path.join(scratch, "w"), max_files_per_trigger=4)
+    fact = W.fact_entries(lines)
+    want = R.deposit_match(R.expected_deposits(R.latest_entries(fact)), R.bank_deposits(bank))
+    cols = ["settlement_date", "expected", "n_entries", "bank_id", "received", "difference", "match_status"]
+    assert rows(got, cols) == rows(want, cols)
