@@ -10,6 +10,7 @@ recomputing the validation.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,13 @@ class IngestStopped(RuntimeError):
     """Raised by a run told to stop part way (used to exercise restarts)."""
 
 
+def _run_all(tasks: list, workers: int = 4) -> None:
+    """Run independent write jobs concurrently and re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()
+
+
 def _stage(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     """Write a small per-file table to the run folder and read it back."""
     path = store.path(f"stage/{name}")
@@ -58,19 +66,26 @@ def load_files(store: TableStore, statement_lines: DataFrame, extract_lines: Dat
     a_lines = statement_lines.join(names_a, "file_name", "left_semi")
     b_lines = extract_lines.join(names_b, "file_name", "left_semi")
 
-    va = _stage(store, f"verdicts-a-{load_id}", W.statement_verdicts(a_lines))
-    vb = _stage(store, f"verdicts-b-{load_id}", X.extract_verdicts(b_lines, run_ts.date()))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fa = pool.submit(_stage, store, f"verdicts-a-{load_id}", W.statement_verdicts(a_lines))
+        fb = pool.submit(_stage, store, f"verdicts-b-{load_id}", X.extract_verdicts(b_lines, run_ts.date()))
+        va, vb = fa.result(), fb.result()
 
     fact = W.fact_entries(a_lines, loaded_at=F.lit(run_ts), load_id=load_id, verdicts=va).drop("load_id")
     store.append("entries", fact, load_id)
     accepted = W.accepted_typed(a_lines, va)
     stored = store.read("entries", fact.schema.add("load_id", "string")).filter(c("load_id") == load_id)
-    store.insert_missing("dim_date", W.dim_date(stored), DIMENSIONS["dim_date"])
-    store.insert_missing("dim_store", W.dim_store(accepted), DIMENSIONS["dim_store"])
-    store.insert_missing("dim_product", W.dim_product(stored), DIMENSIONS["dim_product"])
-    store.insert_missing("dim_brand", W.dim_brand(stored), DIMENSIONS["dim_brand"])
+    # The dimension inserts and the family B appends are independent Spark jobs;
+    # they run concurrently and all finish before any ledger row is written.
+    writes = [
+        lambda: store.insert_missing("dim_date", W.dim_date(stored), DIMENSIONS["dim_date"]),
+        lambda: store.insert_missing("dim_store", W.dim_store(accepted), DIMENSIONS["dim_store"]),
+        lambda: store.insert_missing("dim_product", W.dim_product(stored), DIMENSIONS["dim_product"]),
+        lambda: store.insert_missing("dim_brand", W.dim_brand(stored), DIMENSIONS["dim_brand"]),
+    ]
     for table, parse in EXTRACT_TABLES.items():
-        store.append(table, X.accepted_only(parse(b_lines), vb), load_id)
+        writes.append(lambda table=table, parse=parse: store.append(table, X.accepted_only(parse(b_lines), vb), load_id))
+    _run_all(writes)
     if stop_at == "after_data":
         raise IngestStopped(load_id)
 
