@@ -279,3 +279,22 @@ FROM bank_lines
 WHERE contains(description, 'Triangulo') AND NOT contains(description, 'Antecipação')
 GROUP BY 1
 """
+
+
+def reconciliation_monthly(matches: DataFrame, by: Sequence[str] = ("account",)) -> DataFrame:
+    """Monthly summary of daily matches: expected, received and days per status.
+
+    Input is a daily match (``deposit_match`` or its per-account form); one
+    row per ``by`` keys and settlement month.  ``gap`` is expected minus
+    received over the days with a bank row.
+    """
+    status = c("match_status")
+    return (matches.groupBy(*by, F.trunc("settlement_date", "month").alias("month"))
+            .agg(F.count("*").alias("days"),
+                 F.sum("expected").cast("decimal(25,2)").alias("expected"),
+                 F.coalesce(F.sum("received"), F.lit(0)).cast("decimal(25,2)").alias("received"),
+                 F.coalesce(F.sum(F.when(c("bank_id").isNotNull(), c("difference"))), F.lit(0))
+                 .cast("decimal(25,2)").alias("gap"),
+                 F.count_if(status == "ok").alias("days_ok"),
+                 F.count_if(status == "divergente").alias("days_divergent"),
+                 F.count_if(status == "sem_extrato").alias("days_missing")))

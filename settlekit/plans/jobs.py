@@ -197,6 +197,11 @@ def reconcile_by_merchant(spark: SparkSession, data_dir: str, tolerance: str = "
     return R.deposit_match(expected, bank, tolerance, run_ts, by=["account"]).drop("matched_at")
 
 
+def reconciliation_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payee account and month: expected, received, gap and days per match status."""
+    return R.reconciliation_monthly(reconcile_by_merchant(spark, data_dir))
+
+
 # Fees ------------------------------------------------------------------------------
 
 def fee_by_product(spark: SparkSession, data_dir: str, month: date | None = None) -> DataFrame:

@@ -142,3 +142,12 @@ def test_band_repricing(spark, example):
     totals = FE.reprice_totals(FE.reprice_by_band(by_band, card)).first()
     assert (totals.total_actual, totals.total_simulated, totals.diff) == (D("20.00"), D("13.40"), D("-6.60"))
     assert round(totals.diff_pct) == -33
+
+
+def test_monthly_reconciliation_matches_daily_rows(spark, example):
+    _, fact, bank, _ = example
+    daily = R.deposit_match(R.expected_deposits(R.latest_entries(fact)), R.bank_deposits(bank), run_ts=RUN_TS)
+    got = {r.month: tuple(r)[1:] for r in R.reconciliation_monthly(daily, by=()).collect()}
+    # January: one ok day; February: one divergent day and one without a bank credit.
+    assert got == {date(2024, 1, 1): (1, D("99.00"), D("98.99"), D("0.01"), 1, 0, 0),
+                   date(2024, 2, 1): (2, D("223.00"), D("146.98"), D("0.02"), 0, 1, 1)}
