@@ -247,25 +247,46 @@ def settlement_delay(master: DataFrame) -> DataFrame:
                  F.count_if(delay > 0).alias("n_late"), F.count_if(delay < 0).alias("n_early")))
 
 
-def entry_version_history(fact: DataFrame) -> DataFrame:
-    """Each version of each key with its predecessor and what changed."""
+def entry_version_history(fact: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each version of each key with its predecessor and what changed.
+
+    Positions and predecessors come from a range-partitioned ordered scan
+    (:func:`settlekit.operators.sequence.with_predecessor`), so a key with very
+    many versions is spread over several tasks instead of one window.
+    """
+    from settlekit.operators.sequence import with_predecessor
+
+    f = fact.select("file_name", "line_no", "file_ts", "nsu", "inst_no", "entry_type", "entry_date",
+                    net_amount().alias("net"))
+    s = with_predecessor(f, KEY, VERSION, ["file_name", "entry_type", "entry_date", "net"], partitions)
+    later = c("position") > 1
+    return s.select(
+        "file_name", "line_no", "nsu", "inst_no",
+        c("position").cast("int").alias("version_no"),
+        "prev_file_name", "prev_entry_type", "prev_entry_date",
+        F.when(later, ~c("entry_type").eqNullSafe(c("prev_entry_type"))).alias("entry_type_changed"),
+        F.when(later, ~c("net").eqNullSafe(c("prev_net"))).alias("net_changed"),
+    )
+
+
+def entry_version_history_by_window(fact: DataFrame) -> DataFrame:
+    """The same result with a window per key; simple, but one key's rows share one task."""
     w = Window.partitionBy(*KEY).orderBy(*VERSION)
-    net = net_amount()
     f = fact.select("file_name", "line_no", "file_ts", "nsu", "inst_no", "entry_type", "entry_date",
-                    net.alias("_net"))
+                    net_amount().alias("_net"))
 
     def prev(col: str | Column) -> Column:
         return F.lag(col).over(w)
 
+    first = F.row_number().over(w) == 1
     return f.select(
         "file_name", "line_no", "nsu", "inst_no",
         F.row_number().over(w).cast("int").alias("version_no"),
         prev("file_name").alias("prev_file_name"),
         prev("entry_type").alias("prev_entry_type"),
         prev("entry_date").alias("prev_entry_date"),
-        F.when(F.row_number().over(w) > 1, ~(c("entry_type").eqNullSafe(prev("entry_type"))))
-        .alias("entry_type_changed"),
-        F.when(F.row_number().over(w) > 1, ~(c("_net").eqNullSafe(prev("_net")))).alias("net_changed"),
+        F.when(~first, ~(c("entry_type").eqNullSafe(prev("entry_type")))).alias("entry_type_changed"),
+        F.when(~first, ~(c("_net").eqNullSafe(prev("_net")))).alias("net_changed"),
     )
 
 
