@@ -199,11 +199,12 @@ def constraint_violations(typed: DataFrame, required: Iterable[str]) -> DataFram
 
 
 def envelope_check(envelope: DataFrame, version: str = L.STATEMENT_LAYOUT_VERSION,
-                   recipients: Iterable[str] | None = None) -> DataFrame:
+                   recipients: Iterable[str] | None = None, keep: Iterable[str] = ()) -> DataFrame:
     """Envelope gates per statement file; every check on a missing header is false.
 
     ``recipients`` is a set of accepted recipient codes; by default each file is
     checked against the merchant code in its own name (third ``_`` token).
+    ``keep`` names envelope columns to carry along.
     """
     has_header = c("has_header")
     if recipients is None:
@@ -218,6 +219,7 @@ def envelope_check(envelope: DataFrame, version: str = L.STATEMENT_LAYOUT_VERSIO
         (has_header & recipient_ok).alias("recipient_ok"),
         (has_header & real_date(c("generated_on"), "yyyyMMdd").isNotNull()).alias("date_ok"),
         c("has_trailer").alias("trailer_ok"),
+        *keep,
     )
     return checks.withColumn(
         "passed", c("header_ok") & c("version_ok") & c("recipient_ok") & c("date_ok") & c("trailer_ok"))

@@ -23,10 +23,11 @@ from settlekit.functions.columns import (
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_name, line_no)``; a file captured twice counts once.
 
-    Rows equal in ``(file_name, line_no)`` are whole copies, so ``distinct``
-    (a hash aggregation on the row, no string buffers) removes them.
+    Rows equal in ``(file_name, line_no)`` are whole copies.  The lines are
+    hash partitioned on that pair (a key no file can skew) and de-duplicated
+    within each partition, so joins on the pair reuse the partitioning.
     """
-    return lines.distinct()
+    return lines.repartition("file_name", "line_no").distinct()
 
 
 def last_line_numbers(lines: DataFrame) -> DataFrame:
@@ -37,17 +38,15 @@ def last_line_numbers(lines: DataFrame) -> DataFrame:
 def file_bounds(lines: DataFrame) -> DataFrame:
     """Per file: its first line (line 1), its last line and the highest line number.
 
-    Only the two edge lines of each file reach the string aggregation, so it
-    stays small however large a file is.
+    A partial aggregation grouped by file: each task reduces its rows to one
+    row per file before the shuffle, so the lines themselves never move, and
+    copies of a row do not change the result.
     """
-    last = last_line_numbers(lines)
-    marks = last.select("file_name", F.col("last_line_no").alias("line_no"), F.lit(True).alias("_is_last"))
-    edges = (lines.join(marks, ["file_name", "line_no"], "left")
-             .filter((F.col("line_no") == 1) | F.col("_is_last").isNotNull()))
-    text = edges.groupBy("file_name").agg(
+    return lines.groupBy("file_name").agg(
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("first_line"),
-        F.max(F.when(F.col("_is_last").isNotNull(), F.col("line"))).alias("last_line"))
-    return last.join(text, "file_name", "left")
+        F.max_by("line", "line_no").alias("last_line"),
+        F.max("line_no").alias("last_line_no"),
+    )
 
 
 def statement_envelope(lines: DataFrame) -> DataFrame:

@@ -45,16 +45,15 @@ def statement_verdicts(lines: DataFrame, version: str = L.STATEMENT_LAYOUT_VERSI
 
     Columns: file_name, status, rows, error, generated_on (date), file_ts, file_id.
     """
-    env = statement_envelope(lines)
-    gates = Q.envelope_check(env, version, recipients)
+    gates = Q.envelope_check(statement_envelope(lines), version, recipients,
+                             keep=["generated_on", "generated_time"])
     checked = checked if checked is not None else checked_entries(lines)
     stats = checked.groupBy("file_name").agg(
         F.count("*").alias("n_cv"),
         F.count_if(c("_mask") != 0).alias("n_bad"),
         F.bit_or("_mask").alias("mask"),
     )
-    v = (env.select("file_name", "generated_on", "generated_time")
-         .join(gates, "file_name").join(stats, "file_name", "left"))
+    v = gates.join(stats, "file_name", "left")
     ok = c("passed") & F.coalesce(c("n_cv") > 0, F.lit(False)) & (F.coalesce(c("n_bad"), F.lit(0)) == 0)
     error = F.concat_ws(
         "\n",
