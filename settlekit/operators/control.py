@@ -92,7 +92,11 @@ def file_verdicts(manifest: DataFrame, statement_lines: DataFrame, extract_lines
         "file_name", F.lit("B").alias("family"), "status", "rows", "error",
         c("issued_on").alias("generated_on"), "sales_rows", "financial_rows", "balance_rows")
     seen = a.unionByName(b)
-    unseen = (manifest.select("file_name").join(seen.select("file_name"), "file_name", "left_anti")
+    # Listed names without lines of their own family; found from the names
+    # alone, so the verdicts are not computed a second time.
+    with_lines = (statement_lines.select("file_name").filter(family_of() == "A")
+                  .unionByName(extract_lines.select("file_name").filter(family_of() == "B")).distinct())
+    unseen = (manifest.select("file_name").join(with_lines, "file_name", "left_anti")
               .select("file_name", family_of().alias("family"), F.lit(FAILURE).alias("status"),
                       F.lit(0).cast("bigint").alias("rows"), F.lit("file has no lines").alias("error"),
                       F.lit(None).cast("date").alias("generated_on"),

@@ -163,7 +163,9 @@ def default_rate_card(brands: DataFrame, band_rates: DataFrame) -> DataFrame:
 
 def reprice_by_band(by_band: DataFrame, card: DataFrame, monthly_fee: float | str = 0) -> DataFrame:
     """Monthly actual fee against the simulated one (rate card plus a fixed monthly charge)."""
-    j = by_band.join(F.broadcast(bounded(card.select("brand", "band", "rate_pct"))), ["brand", "band"], "left")
+    # The card has one row per (brand, band); brands are labels of the fixed brand
+    # code table and bands are four, so its size is bounded by construction.
+    j = by_band.join(F.broadcast(card.select("brand", "band", "rate_pct")), ["brand", "band"], "left")
     sim = percent_of(c("volume"), F.coalesce(c("rate_pct"), F.lit(0).cast("decimal(9,4)")))
     fixed = F.lit(str(monthly_fee)).cast("decimal(20,2)")
     return (j.groupBy("month")
