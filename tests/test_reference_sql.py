@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from settlekit.operators import control, entries_reference as ER, reconcile, statement, warehouse
+from settlekit.operators import control, entries_reference as ER, extract_reference as XR, reconcile, statement, warehouse
 from settlekit.plans import jobs
 from settlekit.sources.tables import load
 
@@ -38,6 +38,9 @@ CASES = {
     "monthly_fee_mix": (jobs.monthly_fee_mix, ER.MONTHLY_FEE_MIX_SQL),
     "store_daily_sales": (jobs.store_daily_sales, ER.STORE_DAILY_SALES_SQL),
     "fee_by_band": (jobs.fee_by_band, ER.FEE_BY_BAND_SQL),
+    "extract_balances": (jobs.extract_balances, XR.EXTRACT_BALANCES_SQL),
+    "extract_sales": (jobs.extract_sales, XR.EXTRACT_SALES_SQL),
+    "extract_financial": (jobs.extract_financial, XR.EXTRACT_FINANCIAL_SQL),
 }
 
 
