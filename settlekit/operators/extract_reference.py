@@ -113,3 +113,54 @@ SELECT file_name, line_no, substring(line, 1, 3) AS record_type,
        {_by_type({"036": (99, 107)}, _date)} AS original_due_date
 FROM k WHERE kind = 'FINANCEIRO' AND substring(line, 1, 3) IN ('034', '035', '036')
 """
+
+
+def _header_field(spans: dict[str, tuple[int, int] | None], trimmed: bool) -> str:
+    parts = []
+    for kind, span in spans.items():
+        if span is None:
+            continue
+        a, b = span
+        raw = f"substring(first_line, {a + 1}, {b - a})"
+        parts.append(f"WHEN '{kind}' THEN {f'trim({raw}, {_WS})' if trimmed else raw}")
+    return f"CASE WHEN header_ok THEN CASE kind {' '.join(parts)} END END"
+
+
+_ISSUED = "trim(substring(first_line, 4, 8), " + _WS + ")"
+
+# Run date used when the header's issue date does not parse.
+EXTRACT_HEADERS_RUN_DATE = "2025-08-01"
+
+EXTRACT_HEADERS_SQL = f"""
+WITH l AS (SELECT DISTINCT file_name, line_no, line FROM extract_lines),
+f AS (
+  SELECT file_name,
+         max(CASE WHEN line_no = 1 THEN
+               CASE WHEN ends_with(line, chr(13)) THEN substring(line, 1, length(line) - 1) ELSE line END
+             END) AS first_line
+  FROM l GROUP BY file_name
+),
+k AS (
+  SELECT file_name, first_line, substring(first_line, 1, 3) AS header_type,
+         CASE WHEN contains(file_name, '_VENDA.') THEN 'VENDA'
+              WHEN contains(file_name, '_FINANCEIRO.') THEN 'FINANCEIRO'
+              WHEN contains(file_name, '_SALDO.') THEN 'SALDO' END AS kind
+  FROM f
+),
+h AS (
+  SELECT *, coalesce((kind = 'VENDA' AND header_type = '002') OR (kind = 'FINANCEIRO' AND header_type = '030')
+                     OR (kind = 'SALDO' AND header_type = '060'), false) AS header_ok
+  FROM k
+)
+SELECT file_name, kind, header_type, header_ok,
+       CASE WHEN header_ok THEN coalesce(
+         CASE WHEN regexp_full_match({_ISSUED}, '[0-9]{{8}}') THEN CAST(try_strptime({_ISSUED}, '%d%m%Y') AS DATE) END,
+         DATE '{EXTRACT_HEADERS_RUN_DATE}') END AS issued_on,
+       {_header_field({"VENDA": (11, 19), "FINANCEIRO": (11, 19), "SALDO": (11, 19)}, True)} AS literal,
+       {_header_field({"VENDA": (49, 71), "FINANCEIRO": (53, 75), "SALDO": (59, 81)}, True)} AS trade_name,
+       {_header_field({"VENDA": (71, 77), "FINANCEIRO": (75, 81), "SALDO": (81, 87)}, False)} AS movement_seq,
+       {_header_field({"VENDA": (77, 86), "FINANCEIRO": (81, 90), "SALDO": (87, 96)}, False)} AS outlet_group,
+       {_header_field({"VENDA": (86, 101), "FINANCEIRO": (90, 105), "SALDO": (96, 111)}, True)} AS processing_type,
+       {_header_field({"VENDA": (101, 121), "FINANCEIRO": (105, 125), "SALDO": None}, True)} AS version
+FROM h
+"""

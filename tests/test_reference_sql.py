@@ -41,6 +41,7 @@ CASES = {
     "extract_balances": (jobs.extract_balances, XR.EXTRACT_BALANCES_SQL),
     "extract_sales": (jobs.extract_sales, XR.EXTRACT_SALES_SQL),
     "extract_financial": (jobs.extract_financial, XR.EXTRACT_FINANCIAL_SQL),
+    "extract_headers": (jobs.extract_headers, XR.EXTRACT_HEADERS_SQL),
 }
 
 
