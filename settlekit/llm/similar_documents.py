@@ -181,7 +181,10 @@ def _possible(prefixes: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, tokens) of the documents in ``wanted`` (doc_id)."""
+    """(doc_id, tokens) of the documents in ``wanted`` (doc_id), found by a fixed-size bitmap of their ids.
+
+    The few others that share a bit with them come along; they can only add links that hold.
+    """
     ids = docs.sparkSession.sparkContext.broadcast(bitmap(wanted.select(F.xxhash64("doc_id").alias("key")), ID_BITS))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,7 +195,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"doc_id": some.doc_id, "tokens": [shingles(text).view(np.int64) for text in some.text]})
 
     return (docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInPandas(read, "doc_id long, tokens array<long>")
-            .join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+            .where(F.size("tokens") > 0))
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
