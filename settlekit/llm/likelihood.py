@@ -16,20 +16,21 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.llm.text import documents, fold, mix, word_hashes
+from settlekit.llm.text import documents, fold, mix, text_groups, word_hashes
 from settlekit.session import new_work_dir
 
 ORDER = 5
 DISCOUNT = 0.6
 # A byte is kept in a context if it makes up this share of all bytes at least, so
-# the trie has at most 4 million entries per order however large the corpus is.
-LEAST_SHARE = 2.0**-22
+# the trie has at most 2 million entries per order however large the corpus is.
+LEAST_SHARE = 2.0**-21
 HEAD_WORDS = 1 << 19
 # These bytes are in no valid UTF-8: texts start after START and end with END.
 START, END = 0xFF, 0xFE
 END_TOKEN = np.uint64(0x5851F42D4C957F2D)
 SYMBOLS = 257
 CHUNK_BYTES = 1 << 22
+SLICE = 1 << 17
 
 
 def grams(text: str | None) -> np.ndarray:
@@ -151,6 +152,14 @@ class ContextTrie:
         result[left] -= np.log10(SYMBOLS)
         return result
 
+    def score(self, texts: list[str | None]) -> np.ndarray:
+        """log10 probability of each text with its end."""
+        codes = [grams(text) for text in texts]
+        sizes = np.array([len(code) for code in codes])
+        every = np.concatenate(codes)
+        values = np.concatenate([self.log_probability(every[at:at + SLICE]) for at in range(0, len(every), SLICE)])
+        return np.add.reduceat(values, np.cumsum(sizes) - sizes)
+
 
 def learn_trie(gram_counts: DataFrame) -> ContextTrie:
     """Build the trie, shortest contexts first, from the counts (key, n) of the longest grams.
@@ -201,17 +210,16 @@ def score_likelihood(docs: DataFrame, corpus: DataFrame) -> DataFrame:
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie, frequent = shared.value
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, rows = batch.iloc[at:at + 500], []
-                for doc_id, text in zip(part.doc_id, part.text):
-                    tokens = np.append(word_hashes(text), END_TOKEN)
-                    values, found = frequent.get(tokens)
-                    code = grams(text)
-                    score = sum(float(trie.log_probability(code[a:a + CHUNK_BYTES // 16]).sum())
-                                for a in range(0, len(code), CHUNK_BYTES // 16))
-                    rows.append((doc_id, len(tokens), int(found.sum()), float(values.sum(dtype=np.float64)), score,
-                                 tokens[~found].view(np.int64)))
-                yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_frequent", "frequent", "score", "rare"])
+            for rows in text_groups(batch.text):
+                texts = list(batch.text[rows])
+                tokens = [np.append(word_hashes(text), END_TOKEN) for text in texts]
+                sizes = np.array([len(own) for own in tokens])
+                every, first = np.concatenate(tokens), np.cumsum(sizes) - sizes
+                values, found = frequent.get(every)
+                yield pd.DataFrame({
+                    "doc_id": batch.doc_id[rows], "n_tokens": sizes, "n_frequent": np.add.reduceat(found, first, dtype=np.int64),
+                    "frequent": np.add.reduceat(values, first, dtype=np.float64), "score": trie.score(texts),
+                    "rare": [every[a:a + n][~found[a:a + n]].view(np.int64) for a, n in zip(first, sizes)]})
 
     (docs.select("doc_id", "text")
      .mapInPandas(scored, "doc_id long, n_tokens long, n_frequent long, frequent double, score double, rare array<long>")

@@ -19,12 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.llm.text import documents
+from settlekit.llm.text import documents, text_groups
 
 CAPACITY = 2048
 END_ID = 1
 CACHED_WORDS = 400_000
-GROUP_CHARS = 1_000_000
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
                 "sequence_id long, offset long")
 
@@ -86,18 +85,6 @@ class HarmonicPacker:
                 del pieces[:count]
 
 
-def _groups(texts: pd.Series) -> Iterator[slice]:
-    """Runs of rows with about ``GROUP_CHARS`` characters."""
-    start, size = 0, 0
-    for row, text in enumerate(texts):
-        size += len(text)
-        if size >= GROUP_CHARS:
-            yield slice(start, row + 1)
-            start, size = row + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
-
-
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Pieces of ``docs`` (doc_id, text) with their place in a sequence.
 
@@ -115,7 +102,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id:
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 36)
         columns = [part.split()[0] for part in PIECE_SCHEMA.split(", ")]
         for batch in batches:
-            for rows in _groups(batch.text):
+            for rows in text_groups(batch.text):
                 for doc_id, ids in zip(batch.doc_id[rows], words.encode(list(batch.text[rows]))):
                     packer.add(doc_id, ids + end)
                 yield pd.DataFrame(packer.rows, columns=columns)

@@ -7,6 +7,8 @@ for a word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 SLICE_BYTES = 1 << 19
+GROUP_CHARS = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
@@ -100,3 +103,15 @@ def word_hashes(text: str | None) -> np.ndarray:
         np.cumsum(_BYTE_CODES[LOWER[data]] * rising[:len(data)], out=total[1:])
         found.append(mix((total[ends] - total[starts]) * falling[starts]))
     return np.concatenate(found) if found else np.empty(0, dtype=np.uint64)
+
+
+def text_groups(texts: Iterable[str | None]) -> Iterator[slice]:
+    """Runs of rows with about ``GROUP_CHARS`` characters."""
+    start, size, row = 0, 0, -1
+    for row, text in enumerate(texts):
+        size += len(text or "")
+        if size >= GROUP_CHARS:
+            yield slice(start, row + 1)
+            start, size = row + 1, 0
+    if start <= row:
+        yield slice(start, row + 1)
