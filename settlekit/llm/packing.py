@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from settlekit.llm.text import documents, text_groups
 
 CAPACITY = 2048
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
                 "sequence_id long, offset long")
 
@@ -52,6 +53,12 @@ class WordTokens(dict):
         return [b"".join(map(self.__getitem__, own)) for own in words]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """The word cache of this process, which outlasts a task."""
+    return WordTokens(tokenizer_json)
+
+
 class HarmonicPacker:
     """Fill sequences class by class; ``rows`` holds the pieces of finished ones."""
 
@@ -98,7 +105,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id:
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokens(tokenizer.value)
+        words = word_tokens(tokenizer.value)
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 36)
         columns = [part.split()[0] for part in PIECE_SCHEMA.split(", ")]
         for batch in batches:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -22,7 +23,7 @@ from settlekit.llm.text import documents
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_UNITS = 400_000
+CACHED_UNITS = 700_000
 
 
 class PieceCodec:
@@ -99,6 +100,12 @@ class PieceCodec:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def piece_codec(model: bytes) -> PieceCodec:
+    """The codec of this process, whose cache outlasts a task."""
+    return PieceCodec(model)
+
+
 def _model(spark: SparkSession, model_path: str):
     with open(model_path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())
@@ -113,7 +120,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     model = _model(docs.sparkSession, model_path)
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = PieceCodec(model.value)
+        codec = piece_codec(model.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
@@ -128,7 +135,7 @@ def decode_pieces(tokens: DataFrame, model_path: str) -> DataFrame:
     model = _model(tokens.sparkSession, model_path)
 
     def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = PieceCodec(model.value)
+        codec = piece_codec(model.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
