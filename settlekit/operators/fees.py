@@ -21,8 +21,6 @@ EXACT = "decimal(38,6)"
 PLANS = ("a_vista", "parcelado")
 # Simulator bands and their starting rates, in percent.
 DEFAULT_BAND_RATES = [("Debit", "1.2"), ("Sight", "1.8"), ("2-6x", "2.5"), ("7-12x", "3.5")]
-# Largest card a job accepts; rate cards are proposals typed by people.
-MAX_RATE_CARD_ROWS = 10_000
 
 
 def _month_filter(df: DataFrame, month: date | str | None) -> DataFrame:
@@ -57,33 +55,17 @@ def monthly_fee_mix(fact: DataFrame, min_instalments: int = 1) -> DataFrame:
                  F.sum(c("sale_gross") - c("sale_net")).cast(SUM).alias("actual_fee")))
 
 
-def bounded(df: DataFrame, max_rows: int = MAX_RATE_CARD_ROWS) -> DataFrame:
-    """``df`` after checking it has at most ``max_rows`` rows, so it may be broadcast."""
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"table has more than {max_rows} rows; too large to broadcast")
-    return df
-
-
 def checked_product_rates(rates: DataFrame) -> DataFrame:
-    """Validate a product rate card; raise ``ValueError`` when it is malformed.
-
-    The card is a short list typed by people, so its rows are read on the
-    driver (after a size check) and the card comes back as a local table that
-    joins by broadcast.
-    """
-    n = rates.limit(MAX_RATE_CARD_ROWS + 1).count()
-    if n > MAX_RATE_CARD_ROWS:
-        raise ValueError(f"rate card has more than {MAX_RATE_CARD_ROWS} rows")
-    rows = rates.select("product", "plan", "rate_pct").collect()
-    seen = set()
-    for r in rows:
-        if r.product is None or r.plan not in PLANS or r.rate_pct is None or r.rate_pct < 0:
-            raise ValueError(f"invalid rate card row: {tuple(r)}")
-        if (r.product, r.plan) in seen:
-            raise ValueError(f"repeated rate card cell: {(r.product, r.plan)}")
-        seen.add((r.product, r.plan))
-    spark = rates.sparkSession
-    return spark.createDataFrame(rows, "product string, plan string, rate_pct decimal(9,4)")
+    """``rates`` after one aggregation has found no malformed row and no repeated cell, else ``ValueError``."""
+    card = rates.select("product", "plan", "rate_pct")
+    bad = c("product").isNull() | ~F.coalesce(c("plan").isin(*PLANS), F.lit(False)) | ~F.coalesce(c("rate_pct") >= 0, F.lit(False))
+    found = card.groupBy("product", "plan").agg(F.count("*").alias("n"), F.count_if(bad).alias("bad")).agg(
+        F.sum("bad").alias("bad"), F.count_if(c("n") > 1).alias("repeated")).first()
+    if found["bad"]:
+        raise ValueError(f"rate card has {found['bad']} invalid rows")
+    if found["repeated"]:
+        raise ValueError(f"rate card has {found['repeated']} repeated cells")
+    return card
 
 
 def percent_of(amount: Column, rate_pct: Column) -> Column:
@@ -94,7 +76,7 @@ def percent_of(amount: Column, rate_pct: Column) -> Column:
 def reprice_by_product(mix: DataFrame, rates: DataFrame, validate: bool = True) -> DataFrame:
     """Proposed fee per month, product and plan; unmatched cells keep the actual fee."""
     card = checked_product_rates(rates) if validate else rates
-    j = mix.join(F.broadcast(card.select("product", "plan", "rate_pct")), ["product", "plan"], "left")
+    j = mix.join(card.select("product", "plan", "rate_pct"), ["product", "plan"], "left")
     proposed = F.when(c("rate_pct").isNull(), c("actual_fee")).otherwise(percent_of(c("volume"), c("rate_pct")))
     return j.select("month", "product", "plan", "n_sales", "volume", "actual_fee", "rate_pct",
                     proposed.cast(EXACT).alias("proposed_fee"),
@@ -165,7 +147,7 @@ def reprice_by_band(by_band: DataFrame, card: DataFrame, monthly_fee: float | st
     """Monthly actual fee against the simulated one (rate card plus a fixed monthly charge)."""
     # The card has one row per (brand, band); brands are labels of the fixed brand
     # code table and bands are four, so its size is bounded by construction.
-    j = by_band.join(F.broadcast(card.select("brand", "band", "rate_pct")), ["brand", "band"], "left")
+    j = by_band.join(card.select("brand", "band", "rate_pct"), ["brand", "band"], "left")
     sim = percent_of(c("volume"), F.coalesce(c("rate_pct"), F.lit(0).cast("decimal(9,4)")))
     fixed = F.lit(str(monthly_fee)).cast("decimal(20,2)")
     return (j.groupBy("month")
@@ -198,7 +180,7 @@ def fee_rate_audit(fact: DataFrame, rates: DataFrame, threshold: float | str = "
     """
     s = newest_sales(fact, ["product", "inst_count", "sale_gross", "sale_fee"])
     plan = F.when(c("inst_count") >= 1, F.lit("parcelado")).otherwise(F.lit("a_vista"))
-    card = F.broadcast(bounded(rates.select("product", "plan", "rate_pct").dropDuplicates(["product", "plan"])))
+    card = rates.select("product", "plan", "rate_pct").dropDuplicates(["product", "plan"])
     j = s.withColumn("plan", plan).join(card, ["product", "plan"]).filter(c("sale_gross") != 0)
     t = F.lit(str(threshold)).cast("decimal(9,4)")
     gap = F.abs(c("sale_fee") * 100 - c("rate_pct") * c("sale_gross"))
@@ -231,10 +213,10 @@ def top_stores_by_fee(daily: DataFrame, k: int = 10) -> DataFrame:
             .select("month", c("rank").cast("int").alias("rank"), "store_id", "fee", "gross"))
 
 
-def approx_distinct_cards(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct cards per store and sale month (HyperLogLog++ sketches)."""
+def approx_distinct_cards(fact: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct cards per store and sale month; sketches of small groups hold every card, so those are exact."""
     return (fact.groupBy("store_id", F.trunc("sale_date", "month").alias("month"))
-            .agg(F.approx_count_distinct("card_number", rsd).alias("n_cards")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("card_number", lg_k)), F.lit(0)).alias("n_cards")))
 
 
 def approx_fee_rate_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -145,7 +145,7 @@ def master_deposit_link(base: DataFrame, deposits_by_date: DataFrame) -> DataFra
 
     The deposit table has one row per calendar date, so it is bounded and broadcast.
     """
-    dates = F.broadcast(deposits_by_date.select(c("settlement_date").alias("_d")).distinct())
+    dates = deposits_by_date.select(c("settlement_date").alias("_d")).distinct()
     j = base.join(dates, (c("acquirer_status") == L.SETTLED) & (c("settlement_date") == c("_d")), "left")
     return j.select(*KEY, c("_d").alias("deposit_date"))
 
@@ -185,7 +185,7 @@ def reconciliation_master(fact: DataFrame, overrides: DataFrame, deposits: DataF
     else:
         base = master_base(latest).join(newest_forecasts(fact), KEY, "left")
     ov = chosen_overrides(overrides)
-    dates = F.broadcast(deposits.select(c("settlement_date").alias("_d")).distinct())
+    dates = deposits.select(c("settlement_date").alias("_d")).distinct()
     m = base.join(ov.select(*KEY, c("advance_date").alias("_ad"), c("advance_amount").alias("_aa"),
                             F.lit(True).alias("_ov")), KEY, "left")
     m = m.join(dates, (c("acquirer_status") == L.SETTLED) & (c("settlement_date") == c("_d")), "left")

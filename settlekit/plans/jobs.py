@@ -313,7 +313,8 @@ def file_desync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_verdicts(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_TS.date()) -> DataFrame:
     manifest = C.file_manifest(load(spark, data_dir, "landing_files"))
-    return C.file_verdicts(manifest, _lines(spark, data_dir), _xlines(spark, data_dir), run_date)
+    verdicts = C.file_verdicts(manifest, _lines(spark, data_dir), _xlines(spark, data_dir), run_date)
+    return verdicts.select("file_name", "family", "status", "rows", "error")
 
 
 def late_files(spark: SparkSession, data_dir: str, threshold_days: int = 1) -> DataFrame:

@@ -130,7 +130,7 @@ def daily_ingest(store: TableStore, landing: DataFrame, statement_lines: DataFra
     manifest = C.file_manifest(landing)
     worklist = C.file_worklist(manifest, store.current_ledger())
     outcomes = load_files(store, statement_lines, extract_lines, worklist, run_ts, stop_at)
-    if outcomes.filter(c("status") == SUCCESS).limit(1).count() > 0:
+    if store.refresh_due():
         refresh_reconciliation(store, bank, overrides, run_ts)
     return outcomes.select("file_name", "family", "reason", "status", "error", "rows_loaded")
 

@@ -99,8 +99,10 @@ def append_load(spark: SparkSession, data_dir: str, cut: date = CUT, run_ts: dat
     return _fact_view(store)
 
 
-def _retract_names(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Default files to retract: statement files generated in the last month of the data."""
+def _retract_names(spark: SparkSession, lines: DataFrame, names: list[str] | None) -> DataFrame:
+    """The named files; by default the statement files generated in the last month of the data."""
+    if names is not None:
+        return spark.createDataFrame([(name,) for name in names], "file_name string")
     v = W.statement_verdicts(lines).select("file_name", "generated_on")
     last = v.agg(F.max("generated_on").alias("m")).first()["m"]
     if last is None:
@@ -108,21 +110,21 @@ def _retract_names(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return v.filter(F.trunc("generated_on", "month") == F.trunc(F.lit(last), "month")).select("file_name")
 
 
-def retract_files(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
-    """Load all files, retract the last month's statement files, return the remaining fact keys."""
+def retract_files(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS, names: list[str] | None = None) -> DataFrame:
+    """Load all files, retract ``names`` (default: the last month's statement files), return the remaining fact keys."""
     lines, xlines = load(spark, data_dir, "statement_lines"), load(spark, data_dir, "extract_lines")
     store = _fresh(spark, "retract")
     LD.load_all(store, lines, xlines, run_ts)
-    store.retract(_retract_names(spark, lines), run_ts)
+    store.retract(_retract_names(spark, lines, names), run_ts)
     return store.visible("entries").select("file_name", "line_no", "nsu", "inst_no")
 
 
-def reprocess_file(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
-    """Load all files, then retract and reload the last month's statement files."""
+def reprocess_file(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS, names: list[str] | None = None) -> DataFrame:
+    """Load all files, then retract and reload ``names`` (default: the last month's statement files)."""
     lines, xlines = load(spark, data_dir, "statement_lines"), load(spark, data_dir, "extract_lines")
     store = _fresh(spark, "reprocess")
     LD.load_all(store, lines, xlines, run_ts)
-    return LD.retract_and_reload(store, lines, xlines, _retract_names(spark, lines), run_ts)
+    return LD.retract_and_reload(store, lines, xlines, _retract_names(spark, lines, names), run_ts)
 
 
 def reconcile(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:

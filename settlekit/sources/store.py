@@ -119,6 +119,13 @@ class TableStore:
             .write.mode("append").parquet(self.path("refresh_log"))
         return rid
 
+    def refresh_due(self) -> bool:
+        """Whether a file was loaded after the last committed refresh, by this run or by one that stopped."""
+        loaded = (self.ledger_log().where((c("status") == SUCCESS) & c("load_id").isNotNull())
+                  .agg(F.max("seq")).first()[0])
+        refreshed = self.read("refresh_log", "refresh_id string, seq bigint").agg(F.max("seq")).first()[0]
+        return loaded is not None and (refreshed is None or loaded > refreshed)
+
     def latest_snapshot(self, name: str) -> DataFrame:
         """The named table of the newest committed refresh."""
         log = self.spark.read.parquet(self.path("refresh_log"))

@@ -16,6 +16,7 @@ import time
 import uuid
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +101,7 @@ def latest_entries_stream(spark: SparkSession, source: str, work_dir: str, glob:
     lines = stream_reader(spark, LINES_SCHEMA, source, glob, max_files_per_trigger)
     accepted_schema = W.fact_entries(spark.createDataFrame([], LINES_SCHEMA)).schema
     if not _exists(spark, f"{work_dir}/accepted"):
-        spark.createDataFrame([], accepted_schema).write.parquet(f"{work_dir}/accepted/start")
+        spark.createDataFrame([], accepted_schema).write.parquet(f"{work_dir}/accepted/batch=-1/attempt=start")
     _run(lines.writeStream.foreachBatch(_accepted_entries_sink(work_dir)), f"{work_dir}/checkpoints/accept")
 
     accepted = (spark.readStream.schema(accepted_schema).option("recursiveFileLookup", "true")
@@ -111,11 +112,11 @@ def latest_entries_stream(spark: SparkSession, source: str, work_dir: str, glob:
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         touched = None
-        if on_batch is not None and _exists(spark, log):
-            # Dates the changed keys contributed to before this batch.
-            before = current_latest_entries(spark, work_dir).join(batch.select(*R.KEY), R.KEY, "left_semi")
+        if on_batch is not None and batch_id > 0 and _exists(spark, log):
+            # Dates the changed keys contributed to before this batch, also when the batch is run again.
+            before = current_latest_entries(spark, work_dir, batch_id).join(batch.select(*R.KEY), R.KEY, "left_semi")
             touched = before.select(c("entry_date").alias("settlement_date"))
-        batch.write.mode("append").parquet(log)
+        batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
         if on_batch is not None:
             now = batch.select(c("v.entry_date").alias("settlement_date"))
             on_batch((now if touched is None else now.unionByName(touched)).distinct())
@@ -124,8 +125,11 @@ def latest_entries_stream(spark: SparkSession, source: str, work_dir: str, glob:
     return current_latest_entries(spark, work_dir)
 
 
-def current_latest_entries(spark: SparkSession, work_dir: str) -> DataFrame:
+def current_latest_entries(spark: SparkSession, work_dir: str, before_batch: int | None = None) -> DataFrame:
+    """Newest version per key, over all micro-batches or only those before ``before_batch``."""
     log = spark.read.parquet(f"{work_dir}/latest_log")
+    if before_batch is not None:
+        log = log.where(c("batch") < before_batch)
     best = log.groupBy(*R.KEY).agg(F.max("v").alias("v"))
     return best.select(*R.KEY, *[c(f"v.{n}").alias(n) for n in R.LATEST_COLUMNS if n not in R.KEY]) \
         .select(*R.LATEST_COLUMNS)
@@ -218,7 +222,9 @@ def ingest_stream(spark: SparkSession, landing_source: str, landing: DataFrame,
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
