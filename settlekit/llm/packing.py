@@ -16,6 +16,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +27,28 @@ from settlekit.llm.text import documents, text_groups
 CAPACITY = 2048
 END_ID = 1
 CACHED_WORDS = 700_000
+CASED = "<\\||\u0307"
+WORD_END = "([A-Za-zÀ-ÖØ-öø-įı-ɏ])([.,;:!?*#&])"
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
                 "sequence_id long, offset long")
 
 
+def plain_words(texts: pa.StringArray) -> pa.StringArray:
+    """Texts with the same ids in fewer distinct words: in lower case, punctuation set apart.
+
+    The case stays where it counts: special tokens (``<|...``) are found before
+    lower-casing, and an I with a combining dot has a lower-case form of its own.
+    """
+    lowered = pc.if_else(pc.match_substring_regex(texts, CASED), texts, pc.ascii_lower(texts))
+    return pc.replace_substring(pc.replace_substring_regex(lowered, WORD_END, r"\1 \2"), "\n", " ")
+
+
 class WordTokens(dict):
     """Token ids (little-endian 32-bit) by blank-separated word.
 
-    The tokenizer drops white space and never joins characters across it, so a
-    text's ids are its words' ids in a row.  The cache is emptied when full.
+    For tokenizers that lower-case texts, drop white space and never join
+    characters across it, nor letters with punctuation: a text's ids are its
+    words' ids in a row.  The cache is emptied when full.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -44,13 +59,26 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
+        words = pc.split_pattern(plain_words(pa.array(texts, pa.string())), " ")
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self) > CACHED_WORDS:
             self.clear()
-        missing = list(set().union(*words).difference(self))
+        missing = [word for word in distinct if word not in self]
         for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
             self[word] = np.asarray(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.__getitem__, own)) for own in words]
+        known = [self[word] for word in distinct]
+
+        # Copy each word's run of ids to its places in the texts.
+        table = np.frombuffer(b"".join(known), dtype="<u4")
+        sizes = np.array([len(ids) // 4 for ids in known], dtype=np.int64)
+        which = coded.indices.to_numpy()
+        lengths = sizes[which]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        shift = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+        ids = table[np.arange(ends[-1]) + np.repeat(shift, lengths)].tobytes()
+        cuts = (4 * ends[words.offsets.to_numpy()]).tolist()
+        return [ids[start:stop] for start, stop in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)

@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -99,6 +100,20 @@ def test_packing_keeps_every_id_and_pads_nothing(docs, none):
     assert packing.pack(none, path).count() == 0
 
 
+def test_word_tokens_equal_the_tokenizer():
+    """Random texts, made up for the test, of signs that case, accents and splits treat differently."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    signs = [*"aBcdIKst\'.,!?*#&;:<|>=\n\t éÉßΣςİı日本é1２🙂\u0307\u0301\u0338\u00a0\x85", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    draw = random.Random(3)
+    texts = ["", " ", *("".join(draw.choices(signs, k=draw.randint(1, 30))) for _ in range(20_000))]
+    found = packing.word_tokens(tokenizer.to_str()).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        own.ids for own in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def test_pieces_round_trip_and_best_path(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     decoded = piece_tokens.decode_pieces(piece_tokens.encode_pieces(docs, path), path).collect()
