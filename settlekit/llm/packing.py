@@ -11,6 +11,7 @@ open at the end is cut into sequences whose length is a power of two.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,7 +27,8 @@ from settlekit.llm.text import documents, text_groups
 
 CAPACITY = 2048
 END_ID = 1
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
+GROUP_CHARS = 4_000_000
 CASED = "<\\||\u0307"
 WORD_END = "([A-Za-zÀ-ÖØ-öø-įı-ɏ])([.,;:!?*#&])"
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -64,10 +66,12 @@ class WordTokens(dict):
         distinct = coded.dictionary.to_pylist()
         if len(self) > CACHED_WORDS:
             self.clear()
-        missing = [word for word in distinct if word not in self]
-        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self[word] = np.asarray(found.ids, dtype="<u4").tobytes()
-        known = [self[word] for word in distinct]
+        known = list(map(self.get, distinct))
+        missing = [place for place, ids in enumerate(known) if ids is None]
+        words_met = self.tokenizer.encode_batch_fast([distinct[place] for place in missing], add_special_tokens=False)
+        for place, found in zip(missing, words_met):
+            ids = found.ids
+            known[place] = self[distinct[place]] = struct.pack(f"<{len(ids)}I", *ids)
 
         # Copy each word's run of ids to its places in the texts.
         table = np.frombuffer(b"".join(known), dtype="<u4")
@@ -137,7 +141,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id:
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 36)
         columns = [part.split()[0] for part in PIECE_SCHEMA.split(", ")]
         for batch in batches:
-            for rows in text_groups(batch.text):
+            for rows in text_groups(batch.text, GROUP_CHARS):
                 for doc_id, ids in zip(batch.doc_id[rows], words.encode(list(batch.text[rows]))):
                     packer.add(doc_id, ids + end)
                 yield pd.DataFrame(packer.rows, columns=columns)

@@ -105,12 +105,12 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, dtype=np.uint64)
 
 
-def text_groups(texts: Iterable[str | None]) -> Iterator[slice]:
-    """Runs of rows with about ``GROUP_CHARS`` characters."""
+def text_groups(texts: Iterable[str | None], chars: int = GROUP_CHARS) -> Iterator[slice]:
+    """Runs of rows with about ``chars`` characters."""
     start, size, row = 0, 0, -1
     for row, text in enumerate(texts):
         size += len(text or "")
-        if size >= GROUP_CHARS:
+        if size >= chars:
             yield slice(start, row + 1)
             start, size = row + 1, 0
     if start <= row:
