@@ -77,7 +77,7 @@ def statement_amount_ok(c: Column | str) -> Column:
 def statement_amount(c: Column | str) -> Column:
     """Decimal value of a statement amount: digits are cents, a dotted value is literal."""
     c = col_or(c)
-    return F.when(statement_amount_ok(c), F.when(
+    return F.when(c.rlike("^([0-9]+\\.?[0-9]*|\\.[0-9]+)\\z"), F.when(
         F.locate(".", c) == 0,
         (c.try_cast("decimal(20,0)") * F.lit(0.01).cast("decimal(3,2)")).try_cast(MONEY),
     ).otherwise(c.try_cast(MONEY)))

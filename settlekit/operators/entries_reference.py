@@ -74,7 +74,7 @@ _DETAIL_SELECT = ",\n       ".join([
 
 
 def _amount(x: str) -> str:
-    return (f"CASE WHEN regexp_full_match({x}, '[0-9]{{3,}}') THEN CAST(CAST({x} AS DECIMAL(20,0)) * 0.01 AS DECIMAL(15,2)) "
+    return (f"CASE WHEN regexp_full_match({x}, '[0-9]+') THEN CAST(CAST({x} AS DECIMAL(20,0)) * 0.01 AS DECIMAL(15,2)) "
             f"WHEN regexp_full_match({x}, '[0-9]+\\.[0-9]*|\\.[0-9]+') THEN TRY_CAST({x} AS DECIMAL(15,2)) END")
 
 

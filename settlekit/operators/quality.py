@@ -116,8 +116,8 @@ def constraint_rules(required: tuple[str, ...]) -> list[tuple[str, Column]]:
 ALL_RULE_NAMES = FIELD_RULE_NAMES + CONSTRAINT_RULES
 
 
-# Fields whose rule holds exactly when their typed value parses, so on typed
-# records the rule is a null test and the text is not parsed twice.
+# Fields whose rule holds when their typed value parses, so on typed records the
+# rule is a null test and the text is not parsed twice; amounts also need their digits.
 PARSED_FIELDS = {
     "nsu", "sale_date", "entry_type", "entry_date", "capture_method", "sale_gross", "sale_fee",
     "sale_net", "inst_no", "inst_count", "inst_nsu", "inst_gross", "inst_fee", "inst_net", "brand",
@@ -126,16 +126,35 @@ PARSED_FIELDS = {
 }
 
 
+# Amounts with a rule, which asks for three digits where there is no dot.
+AMOUNT_FIELDS = {
+    "sale_gross", "sale_fee", "sale_net", "inst_gross", "inst_fee", "inst_net",
+    "interchange_fee", "admin_fee", "inst_interchange_fee", "receivable_op_amount",
+}
+
+
+@lru_cache(maxsize=None)
+def short_amount_mask() -> Column:
+    """Rule bits of the amounts that have a value but too few digits, from the detail text."""
+    mask = F.lit(0).cast("long")
+    for i, name in enumerate(FIELD_RULE_NAMES):
+        if name in AMOUNT_FIELDS:
+            short = (F.length(c(name)) < 3) & (F.locate(".", c(name)) == 0)
+            mask = mask.bitwiseOR(F.when(short, F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
+    return mask
+
+
 @lru_cache(maxsize=None)
 def typed_field_mask() -> Column:
     """The field-rule mask computed on typed records (see ``PARSED_FIELDS``).
 
     Expects the typed columns plus the raw ``record_type``, ``record_seq`` and
-    ``origin_nsu_text`` (trimmed, before padding).  Equal to :func:`field_mask`
-    on the detail text.
+    ``origin_nsu_text`` (trimmed, before padding), and ``short_amounts``, the
+    bits of :func:`short_amount_mask`.  Equal to :func:`field_mask` on the
+    detail text.
     """
     raw = {"origin_nsu": "origin_nsu_text"}
-    mask = F.lit(0).cast("long")
+    mask = c("short_amounts")
     for i, (name, ok) in enumerate(field_rules()):
         if name in PARSED_FIELDS:
             ok = c(name).isNotNull()

@@ -34,7 +34,7 @@ def checked_entries(lines: DataFrame) -> DataFrame:
     """
     details = statement_details(lines)
     typed = details.select("file_name", "line_no", *typed_columns(), "record_type", "record_seq",
-                           c("origin_nsu").alias("origin_nsu_text"))
+                           c("origin_nsu").alias("origin_nsu_text"), Q.short_amount_mask().alias("short_amounts"))
     mask = Q.typed_field_mask().bitwiseOR(Q.constraint_mask(REQUIRED_TYPED))
     return typed.select(*[c(n) for n in ["file_name", "line_no"] + TYPED_COLUMNS], mask.alias("_mask"))
 

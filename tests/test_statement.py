@@ -160,3 +160,16 @@ def test_accents_keep_positions(spark):
     assert d.order_code == "PEDIDO-AÇÃO-Ü" and d.country == "BRA"
     assert W.statement_verdicts(lines).first().status == "SUCESSO"
     assert W.fact_entries(lines).select(F.col("order_code")).first()[0] == "PEDIDO-AÇÃO-Ü"
+
+
+def test_short_amounts_are_cents(spark):
+    """Amounts of one or two digits have a value; only fields with a digit rule reject the file for them."""
+    rows = [row for name, detail in [("EXTRATO_ACME_100000001_20240110_00001", detail_line(advance_fee="7", cross_border_reducer="12")),
+                                     ("EXTRATO_ACME_100000001_20240110_00002", detail_line(sale_fee="12"))]
+            for row in statement_file(name, "20240110", [detail])]
+    lines = spark.createDataFrame(rows, SCHEMA)
+    typed = S.typed_entries(S.statement_details(lines)).orderBy("file_name").collect()
+    assert [(t.advance_fee, t.cross_border_reducer, t.sale_fee) for t in typed] == [
+        (D("0.07"), D("0.12"), D("1.00")), (D("0.00"), D("0.00"), D("0.12"))]
+    assert [(v.status, v.error) for v in W.statement_verdicts(lines).orderBy("file_name").collect()] == [
+        ("SUCESSO", None), ("ERRO", "1 invalid records:\ninvalid sale_fee")]
