@@ -364,3 +364,57 @@ SELECT product, count(*) AS n_sales, CAST(sum(sale_gross) AS DECIMAL(25,2)) AS g
             THEN CAST(sum(sale_gross) - sum(sale_net) AS DOUBLE) / CAST(sum(sale_gross) AS DOUBLE) * 100 END AS fee_pct
 FROM sales GROUP BY product
 """
+
+# The same chain over the files delivered in time and those delivered later.
+_HISTORY_CHAIN = _CHAIN.replace(
+    "FROM statement_lines",
+    "FROM (SELECT file_name, line_no, line FROM statement_lines UNION ALL SELECT file_name, line_no, line FROM statement_backfill)")
+
+DAILY_FEE_ANOMALIES_SQL = _HISTORY_CHAIN + """
+, newest AS (
+  SELECT * FROM fact
+  QUALIFY row_number() OVER (PARTITION BY nsu ORDER BY file_ts DESC, file_name DESC, line_no DESC) = 1
+),
+rated AS (
+  SELECT store_id, sale_date, CAST(sum(sale_gross) AS DECIMAL(25,2)) AS gross, CAST(sum(sale_fee) AS DECIMAL(25,2)) AS fee,
+         CAST(sum(sale_fee) AS DOUBLE) / CAST(sum(sale_gross) AS DOUBLE) * 100 AS fee_pct
+  FROM newest GROUP BY store_id, sale_date HAVING sum(sale_gross) <> 0
+),
+judged AS (
+  SELECT *, median(fee_pct) OVER earlier AS median_pct, count(*) OVER earlier AS n_days FROM rated
+  WINDOW earlier AS (PARTITION BY store_id ORDER BY sale_date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
+)
+SELECT *, CAST(fee AS DOUBLE) - CAST(gross AS DOUBLE) * median_pct / 100 AS excess_fee
+FROM judged WHERE n_days >= 7 AND abs(fee_pct - median_pct) > 0.5
+"""
+
+# Looks up every receivable's state at every month's end.
+RECEIVABLES_ROLLFORWARD_SQL = _HISTORY_CHAIN + """
+, months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(file_ts)), date_trunc('month', max(file_ts)),
+                                     INTERVAL 1 MONTH)) AS DATE) AS month FROM fact
+),
+state AS (
+  SELECT m.month, f.nsu, f.inst_no, f.entry_type, concat_ws(' ', trim(f.bank), trim(f.branch), trim(f.account)) AS payee,
+         CASE WHEN f.inst_count >= 2 THEN f.inst_net ELSE f.sale_net END AS net
+  FROM months m JOIN fact f ON f.file_ts < m.month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m.month, f.nsu, f.inst_no
+                             ORDER BY f.file_ts DESC, f.file_name DESC, f.line_no DESC) = 1
+),
+pair AS (
+  SELECT n.*, p.entry_type AS old_type, p.net AS old_net, p.payee AS old_payee
+  FROM state n LEFT JOIN state p ON p.nsu = n.nsu AND p.inst_no = n.inst_no AND p.month = n.month - INTERVAL 1 MONTH
+),
+sides AS (
+  SELECT payee AS account, month, 0 AS opening, CASE WHEN old_type IS NULL THEN net ELSE 0 END AS added,
+         0 AS settled, 0 AS advanced, net AS closing
+  FROM pair WHERE entry_type = 'Previsão'
+  UNION ALL
+  SELECT old_payee, month, old_net, 0, CASE WHEN entry_type = 'Liquidação Normal' THEN old_net ELSE 0 END,
+         CASE WHEN entry_type = 'Liquidação Antecipada' THEN old_net ELSE 0 END, 0
+  FROM pair WHERE old_type = 'Previsão'
+)
+SELECT account, month, sum(opening) AS opening, sum(added) AS added, sum(settled) AS settled, sum(advanced) AS advanced,
+       sum(closing) - sum(opening) - sum(added) + sum(settled) + sum(advanced) AS other, sum(closing) AS closing
+FROM sides GROUP BY account, month
+"""

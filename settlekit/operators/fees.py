@@ -1,8 +1,7 @@
 """Fee (merchant discount) analytics and repricing under proposed rate cards.
 
-Rate cards are small, fixed-size tables (one row per product and plan, or per
-brand and band); they are validated on the driver and broadcast.  Everything
-else is aggregated where the data is, with sums kept in exact decimals.
+Rate cards (one row per product and plan, or per brand and band) are checked by
+one aggregation and joined without a hint.  Sums are kept in exact decimals.
 """
 
 from __future__ import annotations
@@ -200,6 +199,23 @@ def store_daily_sales(fact: DataFrame) -> DataFrame:
                  F.sum("sale_fee").cast(SUM).alias("fee")))
 
 
+def daily_fee_anomalies(daily: DataFrame, window: int = 30, min_days: int = 7,
+                        threshold: float = 0.50) -> DataFrame:
+    """Store days whose fee rate is over ``threshold`` points away from the store's trailing median.
+
+    ``daily`` is :func:`store_daily_sales`.  The median covers the store's latest
+    ``window`` earlier days with sales, however far back they lie; days with
+    fewer than ``min_days`` of those are left out, as are days without gross.
+    """
+    before = Window.partitionBy("store_id").orderBy("sale_date").rowsBetween(-window, -1)
+    rated = daily.where(c("gross") != 0).select(
+        "store_id", "sale_date", "gross", "fee", (c("fee").cast("double") / c("gross").cast("double") * 100).alias("fee_pct"))
+    judged = rated.select("*", F.percentile("fee_pct", 0.5).over(before).alias("median_pct"),
+                          F.count("fee_pct").over(before).alias("n_days"))
+    return judged.where((c("n_days") >= min_days) & (F.abs(c("fee_pct") - c("median_pct")) > threshold)).withColumn(
+        "excess_fee", c("fee").cast("double") - c("gross").cast("double") * c("median_pct") / 100)
+
+
 def top_stores_by_fee(daily: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stores with the largest fee per month (ties broken by store id).
 

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.functions import layouts as L
-from settlekit.operators import extract as X
+from settlekit.operators import closing as CL
 from settlekit.operators import control as C
+from settlekit.operators import extract as X
 from settlekit.operators import fees as FE
 from settlekit.operators import quality as Q
 from settlekit.operators import reconcile as R
 from settlekit.operators import statement as S
 from settlekit.operators import warehouse as W
-from settlekit.sources.tables import load
+from settlekit.sources.tables import load, load_all_statements
 
 c = F.col
 DEFAULT_AS_OF = date(2025, 7, 1)
@@ -202,6 +203,11 @@ def reconciliation_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.reconciliation_monthly(reconcile_by_merchant(spark, data_dir))
 
 
+def receivables_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end close: how each payee account's open receivables moved from opening to closing balance."""
+    return CL.receivables_rollforward(W.fact_entries(load_all_statements(spark, data_dir)))
+
+
 # Fees ------------------------------------------------------------------------------
 
 def fee_by_product(spark: SparkSession, data_dir: str, month: date | None = None) -> DataFrame:
@@ -255,6 +261,13 @@ def top_stores_by_fee(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return FE.top_stores_by_fee(FE.store_daily_sales(_fact(spark, data_dir)), k)
 
 
+def daily_fee_anomalies(spark: SparkSession, data_dir: str, window: int = 30, min_days: int = 7,
+                        threshold: float = 0.50) -> DataFrame:
+    """Store days charged at a rate far from the store's own trailing median."""
+    daily = FE.store_daily_sales(W.fact_entries(load_all_statements(spark, data_dir)))
+    return FE.daily_fee_anomalies(daily, window, min_days, threshold)
+
+
 def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.approx_distinct_cards(_fact(spark, data_dir))
 
@@ -293,6 +306,21 @@ def extract_open_balances(spark: SparkSession, data_dir: str,
                                    X.extract_headers(xl, run_date))
 
 
+def extract_statement_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payouts per outlet and day that only one of the two file families reports, or both differently."""
+    xl = _xlines(spark, data_dir)
+    return CL.extract_statement_crosscheck(W.accepted_typed(load_all_statements(spark, data_dir)),
+                                           X.accepted_only(X.extract_financial(xl), X.extract_verdicts(xl)))
+
+
+def sales_summary_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sales summary of the extract files: what was sold and paid, and what the acquirer still owes."""
+    xl = _xlines(spark, data_dir)
+    verdicts = X.extract_verdicts(xl)
+    return CL.sales_summary_settlement(X.accepted_only(X.extract_sales(xl), verdicts),
+                                       X.accepted_only(X.extract_financial(xl), verdicts))
+
+
 # File control ------------------------------------------------------------------------
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,6 +198,27 @@ def retract_and_reload(store: TableStore, statement_lines: DataFrame, extract_li
                     F.coalesce(c("rows_after"), F.lit(0)).cast("bigint").alias("rows_after"), "status"))
 
 
+def onboard_files(store: TableStore, lines: DataFrame, bank: DataFrame, overrides: DataFrame,
+                  run_ts: datetime) -> DataFrame:
+    """Load further statement files, refresh reconciliation and return the deposit days that changed.
+
+    The store holds the merchants loaded and reconciled so far.  Receivable keys
+    carry no merchant, so a day can also change because a new file holds a
+    newer version of another merchant's receivable.
+    """
+    def deposits(moment: str) -> DataFrame:
+        return store.latest_snapshot("deposits").select(
+            "settlement_date", c("expected").alias(f"expected_{moment}"), c("n_entries").alias(f"n_{moment}"),
+            c("match_status").alias(f"status_{moment}"))
+
+    before = deposits("before")
+    load_all(store, lines, lines.limit(0), run_ts)
+    refresh_reconciliation(store, bank, overrides, run_ts)
+    same = c("expected_before").eqNullSafe(c("expected_after")) & c("n_before").eqNullSafe(c("n_after"))
+    return before.join(deposits("after"), "settlement_date", "full_outer").where(~same).select(
+        "settlement_date", "expected_before", "expected_after", "n_before", "n_after", "status_before", "status_after")
+
+
 def accepted_before(statement_lines: DataFrame, cut: date) -> tuple[DataFrame, DataFrame]:
     """Names of statement files whose header date is before / on or after ``cut``."""
     v = W.statement_verdicts(statement_lines).select("file_name", "generated_on")

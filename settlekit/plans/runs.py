@@ -18,7 +18,7 @@ from settlekit.operators import warehouse as W
 from settlekit.plans import loading as LD
 from settlekit.session import new_work_dir
 from settlekit.sources.store import TableStore
-from settlekit.sources.tables import load, read_table as read_any, table_path
+from settlekit.sources.tables import load, load_all_statements, read_table as read_any, table_path
 from settlekit.streaming import streams as ST
 
 c = F.col
@@ -127,6 +127,18 @@ def reprocess_file(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS
     return LD.retract_and_reload(store, lines, xlines, _retract_names(spark, lines, names), run_ts)
 
 
+def onboard_merchant(spark: SparkSession, data_dir: str, merchant: str = "100000017",
+                     run_ts: datetime = RUN_TS) -> DataFrame:
+    """Load all other merchants, then take on ``merchant`` with its whole history; the deposit days that changed."""
+    lines = load_all_statements(spark, data_dir)
+    bank, overrides = load(spark, data_dir, "bank_lines"), load(spark, data_dir, "advance_overrides")
+    own = F.split_part("file_name", F.lit("_"), F.lit(3)) == merchant
+    store = _fresh(spark, "onboard")
+    LD.load_all(store, lines.where(~own), lines.limit(0), run_ts)
+    LD.refresh_reconciliation(store, bank, overrides, run_ts)
+    return LD.onboard_files(store, lines.where(own), bank, overrides, run_ts)
+
+
 def reconcile(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Full refresh from the accepted entries; deposits and master committed together, then counted."""
     fact = W.fact_entries(load(spark, data_dir, "statement_lines"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # Landing and reference tables and their columns.
 SCHEMAS = {
     "statement_lines": "file_name string, line_no int, line string",
+    "statement_backfill": "file_name string, line_no int, line string",
     "extract_lines": "file_name string, line_no int, line string",
     "landing_files": "file_name string, folder string, size_bytes bigint, modified_at timestamp_ntz",
     "load_ledger": ("file_name string, status string, error string, generated_on date, "
@@ -39,6 +40,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
+def load_all_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of all statement files: those delivered in time and those delivered later."""
+    return load(spark, data_dir, "statement_lines").unionByName(load(spark, data_dir, "statement_backfill"))
+
+
 def read_table(spark: SparkSession, source: str, columns: Iterable[str] | None = None,
                where: Column | str | None = None, fmt: str = "parquet",
                options: dict | None = None) -> DataFrame:

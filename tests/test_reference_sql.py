@@ -11,7 +11,7 @@ from settlekit.operators import control, entries_reference as ER, extract_refere
 from settlekit.plans import jobs
 from settlekit.sources.tables import load
 
-TABLES = ["statement_lines", "extract_lines", "landing_files", "load_ledger", "bank_lines",
+TABLES = ["statement_lines", "statement_backfill", "extract_lines", "landing_files", "load_ledger", "bank_lines",
           "advance_overrides", "product_rates", "band_rates"]
 
 CASES = {
@@ -42,8 +42,14 @@ CASES = {
     "extract_sales": (jobs.extract_sales, XR.EXTRACT_SALES_SQL),
     "extract_financial": (jobs.extract_financial, XR.EXTRACT_FINANCIAL_SQL),
     "extract_headers": (jobs.extract_headers, XR.EXTRACT_HEADERS_SQL),
+    "daily_fee_anomalies": (jobs.daily_fee_anomalies, ER.DAILY_FEE_ANOMALIES_SQL),
+    "receivables_rollforward": (jobs.receivables_rollforward, ER.RECEIVABLES_ROLLFORWARD_SQL),
 }
 
+# Jobs on the records of accepted files; most files of ``statement_backfill`` are accepted.
+ON_ACCEPTED_FILES = ["fact_entries", "latest_entries", "deposit_match", "master_base", "fee_by_product", "monthly_fee_mix",
+                     "store_daily_sales", "fee_by_band"]
+
 
 def norm(v):
     if isinstance(v, float):
@@ -62,12 +68,36 @@ def duck(data_dir, sql):
     return cols, [tuple(norm(v) for v in r) for r in cur.fetchall()]
 
 
+@pytest.fixture(scope="module")
+def accepted_dir(data_root, tmp_path_factory):
+    """A data folder whose statement files are those of ``statement_backfill``."""
+    source, folder = os.path.join(data_root, "sf0.1"), tmp_path_factory.mktemp("accepted")
+    for t in TABLES:
+        os.symlink(os.path.join(source, f"{'statement_backfill' if t == 'statement_lines' else t}.parquet"), folder / f"{t}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ON_ACCEPTED_FILES)
+def test_matches_reference_sql_on_many_accepted_rows(spark, accepted_dir, name):
+    assert compare(spark, accepted_dir, name) > (1000 if name in ("fact_entries", "latest_entries", "master_base") else 0)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_root, folder, name):
-    data_dir = os.path.join(data_root, folder)
+    compare(spark, os.path.join(data_root, folder), name)
+
+
+def test_reports_on_all_statement_files(spark, data_root):
+    for name in ("daily_fee_anomalies", "receivables_rollforward"):
+        assert compare(spark, os.path.join(data_root, "sf0.01"), name) > 0
+
+
+def compare(spark, data_dir, name):
+    """Assert that the job and its SQL return the same rows; their number."""
     fn, sql = CASES[name]
     df = fn(spark, data_dir)
     cols, expected = duck(data_dir, sql)
     got = [tuple(norm(v) for v in r) for r in df.select(*cols).collect()]
     assert Counter(got) == Counter(expected)
+    return len(got)
