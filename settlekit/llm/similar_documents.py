@@ -230,12 +230,13 @@ def _links(sets: DataFrame, groups: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
     tasks = max(1, groups.count() // TASK_SETS)
     small = F.concat_ws(":", F.lit("s"), F.pmod(F.xxhash64("component"), F.lit(tasks)))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks").cast("long")).cast("int")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks").cast("long")).cast("int")
     meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.concat_ws(
         ":", "component", F.least(other, block), F.greatest(other, block)))
-    placed = (sets.join(groups, sets.doc_id == groups.node).join(sizes, "component").withColumn("blocks", blocks)
-              .select("doc_id", "component", "tokens",
-                      F.explode(F.when(F.col("blocks") == 1, F.array(small)).otherwise(meetings)).alias("task")))
+    # Tasks are given out before the sets join, so that only one join moves the sets.
+    tasks_of = (groups.join(sizes, "component").withColumn("blocks", blocks)
+                .select("node", "component", F.explode(F.when(F.col("blocks") == 1, F.array(small)).otherwise(meetings)).alias("task")))
+    placed = sets.join(tasks_of, sets.doc_id == tasks_of.node).select("doc_id", "component", "tokens", "task")
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
