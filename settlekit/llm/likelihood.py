@@ -64,26 +64,31 @@ class Counter:
             self.waiting, self.size = [], 0
 
 
-def corpus_counts(texts: DataFrame, path: str) -> None:
-    """Write (kind, key, n): how often each gram and each word occurs in ``texts`` (text)."""
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kinds = {"gram": Counter(), "word": Counter()}
-        for batch in batches:
-            for text in batch.text:
-                kinds["gram"].add(grams(text))
-                kinds["word"].add(np.append(word_hashes(text), END_TOKEN))
-            for kind, counter in kinds.items():
-                if len(counter.keys) > 2 * CHUNK_BYTES:
-                    yield pd.DataFrame({"kind": kind, "key": counter.keys.view(np.int64), "n": counter.counts})
-                    kinds[kind] = Counter()
+def token_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(kind, key, n) of the grams and words of batches of texts; a key may come in several parts."""
+    kinds = {"gram": Counter(), "word": Counter()}
+
+    def parts(kind: str) -> Iterator[pd.DataFrame]:
+        counter, kinds[kind] = kinds[kind], Counter()
+        counter.merge()
+        for at in range(0, len(counter.keys), 500_000):
+            yield pd.DataFrame({"kind": kind, "key": counter.keys[at:at + 500_000].view(np.int64),
+                                "n": counter.counts[at:at + 500_000]})
+
+    for batch in batches:
+        for text in batch.text:
+            kinds["gram"].add(grams(text))
+            kinds["word"].add(np.append(word_hashes(text), END_TOKEN))
         for kind, counter in kinds.items():
-            counter.merge()
-            for at in range(0, len(counter.keys), 500_000):
-                yield pd.DataFrame({"kind": kind, "key": counter.keys[at:at + 500_000].view(np.int64),
-                                    "n": counter.counts[at:at + 500_000]})
+            if len(counter.keys) > 2 * CHUNK_BYTES:
+                yield from parts(kind)
+    for kind in kinds:
+        yield from parts(kind)
 
-    (texts.select("text").mapInPandas(counted, "kind string, key long, n long")
+
+def corpus_counts(texts: DataFrame, path: str) -> None:
+    """Write (kind, key, n): how often each gram and each word occurs in ``texts`` (text)."""
+    (texts.select("text").mapInPandas(token_counts, "kind string, key long, n long")
      .groupBy("kind", "key").agg(F.sum("n").alias("n")).write.partitionBy("kind").parquet(path))
 
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,6 +160,20 @@ def test_likelihood_baseline_and_normalisation(docs, none):
     assert {row.n_known for row in likelihood.score_likelihood(docs, none).collect()} == {0}
 
 
+def test_token_counts_are_whole_when_written_in_parts(monkeypatch):
+    monkeypatch.setattr(likelihood, "CHUNK_BYTES", 50)
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("abc de", k=draw.randint(1, 40))) for _ in range(300)]
+    expected, found = Counter(), Counter()
+    for text in texts:
+        expected.update(("gram", int(key)) for key in likelihood.grams(text))
+        expected.update(("word", int(key)) for key in np.append(likelihood.word_hashes(text), likelihood.END_TOKEN).view(np.int64))
+    for part in likelihood.token_counts(pd.DataFrame({"text": texts[at:at + 7]}) for at in range(0, 300, 7)):
+        for kind, key, n in part.itertuples(index=False):
+            found[kind, key] += n
+    assert found == expected
+
+
 def test_secrets_are_found_and_masked(spark, none):
     # The credentials are made up for this test.
     hexes = [f"{n * 7919:08x}{n * 104729:08x}a1b2c3d4e5f60718" for n in range(1, 40)]
