@@ -21,8 +21,8 @@ from settlekit.session import new_work_dir
 
 ORDER = 5
 DISCOUNT = 0.6
-# A byte is kept in a context if it makes up this share of all bytes at least, so
-# the trie has at most 2 million entries per order however large the corpus is.
+# A byte is kept in a longest context if it makes up this share of all bytes at
+# least.  Shorter contexts count longer ones, not bytes, and are kept whole.
 LEAST_SHARE = 2.0**-21
 HEAD_WORDS = 1 << 19
 # These bytes are in no valid UTF-8: texts start after START and end with END.
@@ -181,7 +181,8 @@ def learn_trie(gram_counts: DataFrame) -> ContextTrie:
                  gram_counts.select(longer.alias("key")).distinct().select("key", F.lit(1).alias("n")))
         pairs = pairs.groupBy(key.alias("key")).agg(F.sum("n").alias("n"))
         sums = pairs.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("total"))
-        kept = (pairs.where(F.col("n") >= total * LEAST_SHARE).withColumn("context", F.shiftright("key", 8))
+        least = total * LEAST_SHARE if order == ORDER else 0
+        kept = (pairs.where(F.col("n") >= least).withColumn("context", F.shiftright("key", 8))
                 .join(sums, "context").select("key", "n", "total").toPandas().sort_values("key"))
         trie.grow(kept.key.to_numpy().astype(np.uint64), kept.n.to_numpy(np.float64), kept.total.to_numpy(np.float64))
     return trie

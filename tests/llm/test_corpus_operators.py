@@ -174,6 +174,26 @@ def test_token_counts_are_whole_when_written_in_parts(monkeypatch):
     assert found == expected
 
 
+def random_text(seed, size):
+    return "".join(random.Random(seed).choices("abcdefghijklmnopqrst ", k=size))
+
+
+def test_short_contexts_stay_as_the_corpus_grows(spark):
+    """More copies of a text add no context, so bytes in contexts of under five bytes keep their likelihood."""
+    text = random_text(5, 10_000)
+    known = {text[at:at + 5] for at in range(len(text))}
+    new = [own for own in (random_text(seed, 60) for seed in range(100))
+           if not any(own[at:at + 5] in known for at in range(56))][:2]
+    docs = spark.createDataFrame([(n, "#" + own) for n, own in enumerate(new)], "doc_id long, text string")
+
+    def difference(copies):
+        scores = {row.doc_id: row.score for row in likelihood.score_likelihood(
+            docs, spark.range(copies).select(F.lit(text).alias("text"))).collect()}
+        return scores[0] - scores[1]
+
+    assert math.isclose(difference(1), difference(500), abs_tol=1e-3)
+
+
 def test_secrets_are_found_and_masked(spark, none):
     # The credentials are made up for this test.
     hexes = [f"{n * 7919:08x}{n * 104729:08x}a1b2c3d4e5f60718" for n in range(1, 40)]
