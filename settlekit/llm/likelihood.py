@@ -4,16 +4,18 @@ A trie of byte contexts, learnt from the whole corpus, gives each byte a
 probability from the longest context in which it was seen.  Where a context has
 not seen the byte, the text pays the context's escape probability and goes on
 with the next shorter one, from which the bytes already ruled out are excluded.
-The same pass over the corpus counts its words, for a baseline by word frequency.
+The trie is a table that grows with the corpus: frequent grams are looked up in
+place, all others by a join.  The same pass over the corpus counts its words, for a baseline by word frequency.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlekit.llm.text import documents, fold, mix, text_groups, word_hashes
@@ -21,14 +23,13 @@ from settlekit.session import new_work_dir
 
 ORDER = 5
 DISCOUNT = 0.6
-# A byte is kept in a longest context if it makes up this share of all bytes at
-# least.  Shorter contexts count longer ones, not bytes, and are kept whole.
-LEAST_SHARE = 2.0**-21
 HEAD_WORDS = 1 << 19
+HEAD_GRAMS = 1 << 20
 # These bytes are in no valid UTF-8: texts start after START and end with END.
 START, END = 0xFF, 0xFE
 END_TOKEN = np.uint64(0x5851F42D4C957F2D)
 SYMBOLS = 257
+UNIFORM = -float(np.log10(SYMBOLS))
 CHUNK_BYTES = 1 << 22
 SLICE = 1 << 17
 
@@ -93,18 +94,26 @@ def corpus_counts(texts: DataFrame, path: str) -> None:
 
 
 class Lookup:
-    """Values by 64-bit key in slots chosen by hash; keys that find theirs taken go to the next table."""
+    """Values by 64-bit key in slots chosen by hash; keys that find theirs taken go to the next table.
+
+    The tables are laid out where they are first asked, so only keys and values travel.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.tables = []
+        self.keys, self.values = keys, values.astype(np.float32)
+
+    @cached_property
+    def tables(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        tables, keys, values = [], self.keys, self.values
         while len(keys):
             bits = max(4, int(len(keys)).bit_length() + 1)
-            slot = self._slot(keys, len(self.tables), bits)
+            slot = self._slot(keys, len(tables), bits)
             own, held = np.full(1 << bits, np.uint64(2**64 - 1)), np.zeros(1 << bits, np.float32)
             own[slot], held[slot] = keys, values
-            self.tables.append((bits, own, held))
+            tables.append((bits, own, held))
             left = own[slot] != keys
             keys, values = keys[left], values[left]
+        return tables
 
     @staticmethod
     def _slot(keys: np.ndarray, level: int, bits: int) -> np.ndarray:
@@ -124,68 +133,88 @@ class Lookup:
         return values, found
 
 
-class ContextTrie:
-    """log10 probabilities by context and byte, and log10 escape weights by context, for each order."""
+def suffix(order: int) -> Column:
+    """The byte and the ``order`` bytes before it, of a longer gram in column ``key``."""
+    return F.col("key").bitwiseAND(F.lit(256 ** (order + 1) - 1))
+
+
+def share_node(key: Column, order: int) -> Column:
+    """Where the trie keeps the share of a gram of this order."""
+    return key.bitwiseOR(F.lit(256 ** (order + 1)))
 
-    def __init__(self):
-        self.orders: list[tuple[Lookup, Lookup]] = []
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> None:
-        """Add the next order: its context-and-byte keys in ascending order, their counts and their context's total."""
-        shorter = 10.0 ** self.log_probability(keys)
-        context, first = np.unique(keys >> np.uint64(8), return_index=True)
-        share = (counts - DISCOUNT) / totals
-        if len(keys):
-            escape = np.maximum(1 - np.add.reduceat(share, first), 1e-9)
-            excluded = np.maximum(1 - np.add.reduceat(shorter, first), 1e-9)
-            weight = np.log10(escape / np.maximum(excluded, escape))
-        else:
-            weight = np.empty(0)
-        self.orders.append((Lookup(keys, np.log10(share)), Lookup(context, weight)))
-
-    def log_probability(self, keys: np.ndarray) -> np.ndarray:
-        result, left = np.zeros(len(keys)), np.arange(len(keys))
-        for order in range(len(self.orders) - 1, -1, -1):
-            seen, escapes = self.orders[order]
-            own = keys[left] & np.uint64(256 ** (order + 1) - 1)
-            values, found = seen.get(own)
-            result[left[found]] += values[found]
-            left, own = left[~found], own[~found]
-            if not len(left):
-                return result
-            result[left] += escapes.get(own >> np.uint64(8))[0]
-        result[left] -= np.log10(SYMBOLS)
-        return result
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """log10 probability of each text with its end."""
-        codes = [grams(text) for text in texts]
-        sizes = np.array([len(code) for code in codes])
-        every = np.concatenate(codes)
-        values = np.concatenate([self.log_probability(every[at:at + SLICE]) for at in range(0, len(every), SLICE)])
-        return np.add.reduceat(values, np.cumsum(sizes) - sizes)
+def escape_node(key: Column, order: int) -> Column:
+    """Where the trie keeps the escape weight of the context of a gram of this order."""
+    return F.shiftright(key, 8).bitwiseOR(F.lit(256**order | 1 << 62))
 
 
-def learn_trie(gram_counts: DataFrame) -> ContextTrie:
-    """Build the trie, shortest contexts first, from the counts (key, n) of the longest grams.
+def write_trie(gram_counts: DataFrame, path: str) -> None:
+    """Write the trie of the counts (key, n) of the longest grams, a folder for each order.
 
-    A shorter context counts a byte once for each longer context that it came
-    in (update exclusion): it is asked only where those are of no help.
+    A row has a gram's key, its count n and the log10 of its share in its
+    context; the first gram of each context also has the context's log10 escape
+    weight.  A shorter context counts a byte once for each longer context that it
+    came in (update exclusion): it is asked only where those are of no help.
     """
-    trie = ContextTrie()
-    total = gram_counts.agg(F.sum("n")).first()[0] or 0
+    spark = gram_counts.sparkSession
+    counts = {ORDER: gram_counts}
+    for order in range(ORDER - 1, -1, -1):
+        counts[order + 1].groupBy(suffix(order).alias("key")).agg(F.count("*").alias("n")).write.parquet(f"{path}/counts/{order}")
+        counts[order] = spark.read.schema("key long, n long").parquet(f"{path}/counts/{order}")
+
+    context = Window.partitionBy("context")
+    escape = DISCOUNT * F.count("*").over(context) / F.sum("n").over(context)
+    excluded = 1 - F.sum("shorter").over(context)
     for order in range(ORDER + 1):
-        key = F.col("key").bitwiseAND(F.lit(256 ** (order + 1) - 1))
-        longer = F.col("key").bitwiseAND(F.lit(256 ** (order + 2) - 1))
-        pairs = (gram_counts if order == ORDER else
-                 gram_counts.select(longer.alias("key")).distinct().select("key", F.lit(1).alias("n")))
-        pairs = pairs.groupBy(key.alias("key")).agg(F.sum("n").alias("n"))
-        sums = pairs.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("total"))
-        least = total * LEAST_SHARE if order == ORDER else 0
-        kept = (pairs.where(F.col("n") >= least).withColumn("context", F.shiftright("key", 8))
-                .join(sums, "context").select("key", "n", "total").toPandas().sort_values("key"))
-        trie.grow(kept.key.to_numpy().astype(np.uint64), kept.n.to_numpy(np.float64), kept.total.to_numpy(np.float64))
-    return trie
+        own = counts[order].withColumn("context", F.shiftright("key", 8))
+        if order:
+            shorter = trie_order(spark, path, order - 1).select(F.col("key").alias("suffix"), F.pow(F.lit(10.0), "share").alias("shorter"))
+            own = own.join(shorter, suffix(order - 1) == F.col("suffix"))
+        else:
+            own = own.withColumn("shorter", F.lit(1 / SYMBOLS))
+        own.select("key", "n", F.log10((F.col("n") - DISCOUNT) / F.sum("n").over(context)).alias("share"),
+                   F.when(F.col("key") == F.min("key").over(context), F.log10(escape / F.greatest(excluded, escape))).alias("escape")
+                   ).write.parquet(f"{path}/{order}")
+
+
+def trie_order(spark: SparkSession, path: str, order: int) -> DataFrame:
+    return spark.read.schema("key long, n long, share double, escape double").parquet(f"{path}/{order}")
+
+
+def unseen_grams(keys: DataFrame, path: str) -> DataFrame:
+    """(key, value): log10 probability of grams (key) that the corpus lacks, from their shorter contexts."""
+    nodes = []
+    for order in range(ORDER + 1):
+        own = trie_order(keys.sparkSession, path, order)
+        nodes.append(own.where("escape is not null").select(escape_node(F.col("key"), order).alias("node"), F.col("escape").alias("found")))
+        if order < ORDER:
+            nodes.append(own.select(share_node(F.col("key"), order).alias("node"), F.col("share").alias("found")))
+    steps = F.array(*[node(suffix(order), order) for order in range(ORDER + 1) for node in (escape_node, share_node)])
+    asked = keys.select("key", F.posexplode(steps).alias("step", "node")).where(F.col("step") <= 2 * ORDER)
+    met = asked.join(reduce(DataFrame.unionAll, nodes), "node").groupBy("key").agg(
+        *[F.max(F.when(F.col("step") == step, F.col("found"))).alias(f"step{step}") for step in range(2 * ORDER + 1)])
+    value = F.lit(UNIFORM)
+    for order in range(ORDER + 1):
+        value = value + F.coalesce(f"step{2 * order}", F.lit(0.0))
+        if order < ORDER:
+            value = F.coalesce(F.col(f"step{2 * order + 1}"), value)
+    return met.select("key", value.alias("value"))
+
+
+def most_frequent(counts: DataFrame, value: Column, size: int) -> Lookup:
+    """``value`` by key for the rows of ``counts`` (key, n) with the largest n, ``size`` at most.
+
+    Rows of about the same n are taken together or not at all, so nothing is sorted.
+    """
+    level = F.floor(4 * F.log2("n"))
+    least, taken = None, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        taken += row["count"]
+        if taken > size:
+            break
+        least = row.level
+    head = counts.where(level >= least if least is not None else F.lit(False)).select("key", value.alias("value")).toPandas()
+    return Lookup(head.key.to_numpy(np.int64).view(np.uint64), head.value.to_numpy(np.float64))
 
 
 def score_likelihood(docs: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -199,8 +228,8 @@ def score_likelihood(docs: DataFrame, corpus: DataFrame) -> DataFrame:
     are scored each; with an empty corpus every token is unknown; other
     columns are ignored.
 
-    The most frequent words are looked up in place; all others are joined with
-    the corpus counts.
+    The most frequent words and grams are looked up in place; all others are
+    joined with the corpus counts and the trie.
     """
     spark = docs.sparkSession
     work_dir = new_work_dir(spark, "likelihood")
@@ -208,10 +237,19 @@ def score_likelihood(docs: DataFrame, corpus: DataFrame) -> DataFrame:
     counts = spark.read.schema("key long, n long, kind string").parquet(f"{work_dir}/counts")
     words = counts.where("kind = 'word'").select("key", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), F.count("*").alias("different")).first()
-    head = words.orderBy(F.desc("n"), "key").limit(HEAD_WORDS).toPandas()
-    shared = spark.sparkContext.broadcast((
-        learn_trie(counts.where("kind = 'gram'").select("key", "n")),
-        Lookup(head.key.to_numpy(np.int64).view(np.uint64), np.log10(head.n.to_numpy(np.float64) + 1))))
+    write_trie(counts.where("kind = 'gram'").select("key", "n"), f"{work_dir}/trie")
+    seen = trie_order(spark, f"{work_dir}/trie", ORDER)
+    shared = spark.sparkContext.broadcast((most_frequent(seen, F.col("share"), HEAD_GRAMS),
+                                           most_frequent(words, F.log10(F.col("n") + 1), HEAD_WORDS)))
+
+    def looked_up(frequent: Lookup, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """For each part, how many keys were found, the sum of their values, and the other keys."""
+        sizes = np.array([len(own) for own in parts])
+        every, first = np.concatenate(parts), np.cumsum(sizes) - sizes
+        pieces = [frequent.get(every[at:at + SLICE]) for at in range(0, len(every), SLICE)]
+        values, found = (np.concatenate(column) for column in zip(*pieces))
+        return (np.add.reduceat(found, first, dtype=np.int64), np.add.reduceat(values, first, dtype=np.float64),
+                [every[a:a + n][~found[a:a + n]].view(np.int64) for a, n in zip(first, sizes)])
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie, frequent = shared.value
@@ -219,25 +257,30 @@ def score_likelihood(docs: DataFrame, corpus: DataFrame) -> DataFrame:
             for rows in text_groups(batch.text):
                 texts = list(batch.text[rows])
                 tokens = [np.append(word_hashes(text), END_TOKEN) for text in texts]
-                sizes = np.array([len(own) for own in tokens])
-                every, first = np.concatenate(tokens), np.cumsum(sizes) - sizes
-                values, found = frequent.get(every)
+                n_frequent, values, rare = looked_up(frequent, tokens)
+                _, score, rare_grams = looked_up(trie, [grams(text) for text in texts])
                 yield pd.DataFrame({
-                    "doc_id": batch.doc_id[rows], "n_tokens": sizes, "n_frequent": np.add.reduceat(found, first, dtype=np.int64),
-                    "frequent": np.add.reduceat(values, first, dtype=np.float64), "score": trie.score(texts),
-                    "rare": [every[a:a + n][~found[a:a + n]].view(np.int64) for a, n in zip(first, sizes)]})
+                    "doc_id": batch.doc_id[rows], "n_tokens": [len(own) for own in tokens], "n_frequent": n_frequent,
+                    "frequent": values, "score": score, "rare": rare, "rare_grams": rare_grams})
 
     (docs.select("doc_id", "text")
-     .mapInPandas(scored, "doc_id long, n_tokens long, n_frequent long, frequent double, score double, rare array<long>")
+     .mapInPandas(scored, "doc_id long, n_tokens long, n_frequent long, frequent double, score double, "
+                          "rare array<long>, rare_grams array<long>")
      .withColumn("row_id", F.monotonically_increasing_id()).write.parquet(f"{work_dir}/scored"))
     found = spark.read.parquet(f"{work_dir}/scored")
     rare = (found.select("row_id", F.explode("rare").alias("key")).join(words, "key").groupBy("row_id")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_sum")))
-    return found.drop("rare").join(rare, "row_id", "left").select(
+    rare_grams = found.select("row_id", F.explode("rare_grams").alias("key")).groupBy("row_id", "key").agg(F.count("*").alias("times"))
+    unseen = unseen_grams(rare_grams.select("key").distinct().join(seen, "key", "left_anti"), f"{work_dir}/trie")
+    values = seen.select("key", F.col("share").alias("value")).unionAll(unseen)
+    rest = (rare_grams.join(values, "key", "left").groupBy("row_id")
+            .agg(F.sum(F.col("times") * F.coalesce("value", F.lit(UNIFORM))).alias("rest")))
+    return found.drop("rare", "rare_grams").join(rare, "row_id", "left").join(rest, "row_id", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(size["all"]).cast("long").alias("train_tokens"),
         (F.col("frequent") + F.coalesce("rare_sum", F.lit(0.0))
-         - F.col("n_tokens") * float(np.log10(size["all"] + size["different"] + 1))).alias("base_score"), "score")
+         - F.col("n_tokens") * float(np.log10(size["all"] + size["different"] + 1))).alias("base_score"),
+        (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

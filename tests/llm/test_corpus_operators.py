@@ -194,6 +194,41 @@ def test_short_contexts_stay_as_the_corpus_grows(spark):
     assert math.isclose(difference(1), difference(500), abs_tol=1e-3)
 
 
+@pytest.mark.parametrize("head", [likelihood.HEAD_GRAMS, 100])
+def test_likelihood_holds_every_gram_of_a_large_corpus(spark, monkeypatch, head):
+    monkeypatch.setattr(likelihood, "HEAD_GRAMS", head)
+    common, single = random_text(6, 10_000), random_text(7, 3000)
+    counts = Counter()
+    for text, copies in ((common, 500), (single, 1)):
+        for key in likelihood.grams(text):
+            counts[int(key).to_bytes(6)] += copies
+    orders = [counts]
+    while len(next(iter(orders[0]))) > 1:
+        orders.insert(0, Counter(gram[1:] for gram in orders[0]))
+    contexts = [defaultdict(dict) for _ in orders]
+    for order, own in enumerate(orders):
+        for gram, n in own.items():
+            contexts[order][gram[:-1]][gram] = n
+
+    def probability(gram):
+        if not gram:
+            return 1 / 257
+        own = contexts[len(gram) - 1].get(gram[:-1])
+        if own is None:
+            return probability(gram[1:])
+        if gram in own:
+            return (own[gram] - likelihood.DISCOUNT) / sum(own.values())
+        escape = likelihood.DISCOUNT * len(own) / sum(own.values())
+        return escape / max(1 - sum(probability(other[1:]) for other in own), escape) * probability(gram[1:])
+
+    texts = [single, common[:500], random_text(8, 500), "Zebra é", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    corpus = spark.range(500).select(F.lit(common).alias("text")).unionAll(spark.createDataFrame([(single,)], "text string"))
+    for row in likelihood.score_likelihood(docs, corpus).collect():
+        expected = sum(math.log10(probability(int(key).to_bytes(6))) for key in likelihood.grams(texts[row.doc_id]))
+        assert math.isclose(row.score, expected, rel_tol=1e-5)
+
+
 def test_secrets_are_found_and_masked(spark, none):
     # The credentials are made up for this test.
     hexes = [f"{n * 7919:08x}{n * 104729:08x}a1b2c3d4e5f60718" for n in range(1, 40)]
