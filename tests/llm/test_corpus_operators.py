@@ -242,6 +242,17 @@ def test_secrets_are_found_and_masked(spark, none):
     assert secrets.find_secrets(none).count() == 0
 
 
+def test_unquoted_short_and_digit_free_secrets_are_masked(spark):
+    # The credentials are made up for this test.
+    values = {0: ("API_KEY={} set", "a1b2c3d4e5f6a7b8c9d0"), 1: ("see /page?token={}&page=2", "f9e8d7c6b5a4f3e2d1c0"),
+              2: ("password: {} and more", "hunter2"), 3: ("DB_PASSWORD={}", "xkqvzjwpl"), 4: ("MY_SERVICE_2_API_KEY={}", "Zq81!x")}
+    rows = [(n, form.format(value)) for n, (form, value) in values.items()]
+    rows += [(n, f"token={n * 7919:08x}{n * 104729:08x}a1b2c3 but order 4485{n:012d} paid") for n in range(10, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {row.doc_id: row.text for row in secrets.mask_secrets(docs, secrets.find_secrets(docs)).collect()}
+    assert {n: masked[n] for n in values} == {n: form.format(secrets.MASK) for n, (form, _) in values.items()}
+
+
 @pytest.mark.parametrize("module,job,column,least", [
     (language_id, "document_languages", "lang", 0.97), (quality, "document_quality", "quality", 0.93),
     (toxicity, "document_toxicity", "toxic", 0.93)])
