@@ -8,8 +8,9 @@ and packed.  Each stage reads what the one before it wrote.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.llm.exact_dedup import exact_duplicates
@@ -21,24 +22,35 @@ from settlekit.llm.toxicity import THRESHOLD, drop_toxic, toxicity_labels, train
 from settlekit.session import new_work_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _keep_one(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame], group: str, choose: Callable[[Column], Column]) -> DataFrame:
+    """Keep the row of each group whose (doc_id, row_id) is chosen; rows may share a doc_id."""
+    spark = docs.sparkSession
+    path = f"{new_work_dir(spark, 'groups')}/rows"
+    found = find_groups(docs.select(F.col("row_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_id"), F.col(group).alias("group"))
+    found.join(docs.select("row_id", "doc_id"), "row_id").write.parquet(path)
+    rows = spark.read.parquet(path)
+    kept = rows.groupBy("group").agg(choose(F.struct("doc_id", "row_id")).alias("kept")).select("kept.row_id")
+    dropped = rows.select("row_id").join(kept, "row_id", "left_anti")
+    return docs.join(dropped, "row_id", "left_anti").select(*docs.columns)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the toxicity model, trained on the labelled ones, doesn't reject."""
+    """Keep the documents that the toxicity model, trained on the labelled ones, doesn't reject.
+
+    Each row gets a ``row_id`` of its own, by which later stages tell rows apart.
+    """
     model = train_toxicity(docs.select("doc_id", "text").join(toxicity_labels(spark, sf_dir), "doc_id"))
-    return drop_toxic(docs, model, THRESHOLD)
+    return drop_toxic(docs, model, THRESHOLD).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each set of equal texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    return _keep_one(docs, exact_duplicates, "keep_id", F.max)
 
 
 def remove_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of similar texts."""
-    return _without(docs, similar_documents(docs).where("doc_id <> component_id"))
+    return _keep_one(docs, similar_documents, "component_id", F.min)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

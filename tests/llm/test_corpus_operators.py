@@ -253,6 +253,23 @@ def test_unquoted_short_and_digit_free_secrets_are_masked(spark):
     assert {n: masked[n] for n in values} == {n: form.format(secrets.MASK) for n, (form, _) in values.items()}
 
 
+def test_repeated_rows_are_copies_and_rows_with_one_id_are_not(spark, scratch):
+    import corpus_pipeline
+
+    other, near = random_text(9, 400), BASE + " tail"
+    rows = [(1, BASE), (1, BASE), (2, near), (2, other), (3, near), (4, other.upper())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).withColumn("row_id", F.monotonically_increasing_id())
+    for place, (stage, left) in enumerate([
+            (corpus_pipeline.remove_copies, [(1, BASE), (3, near), (4, other.upper())]),
+            (corpus_pipeline.remove_similar, [(1, BASE), (4, other.upper())])]):
+        docs.write.parquet(f"{scratch}/{place}")
+        docs = stage(spark, spark.read.parquet(f"{scratch}/{place}"), "")
+        assert sorted((row.doc_id, row.text) for row in docs.collect()) == left
+    repeated = spark.createDataFrame([(7, BASE), (7, BASE)], "doc_id long, text string").withColumn("row_id", F.monotonically_increasing_id())
+    repeated.write.parquet(f"{scratch}/repeated")
+    assert corpus_pipeline.remove_similar(spark, spark.read.parquet(f"{scratch}/repeated"), "").count() == 1
+
+
 @pytest.mark.parametrize("module,job,column,least", [
     (language_id, "document_languages", "lang", 0.97), (quality, "document_quality", "quality", 0.93),
     (toxicity, "document_toxicity", "toxic", 0.93)])
