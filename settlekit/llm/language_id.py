@@ -21,7 +21,7 @@ from settlekit.llm.text import LOWER, bounded_sample, documents, fold, slices, t
 SYMBOLS = 64
 GRAMS = SYMBOLS + SYMBOLS**2 + SYMBOLS**3
 LANDMARKS = 256
-LANDMARK_BYTES = 4000
+KERNEL_CELLS = 1 << 24
 TRAINING_ROWS = 6000
 RIDGE = 1e-3
 UNKNOWN = "und"
@@ -58,6 +58,9 @@ class LanguageModel:
 
     def kernel(self, texts: list[str | None]) -> np.ndarray:
         """Kernel values of a batch of texts with all landmarks."""
+        most = max(1, KERNEL_CELLS // max(len(self.grams), 1))
+        if len(texts) > most:
+            return np.concatenate([self.kernel(texts[at:at + most]) for at in range(0, len(texts), most)])
         rows = np.zeros((len(texts), len(self.grams)), dtype=np.float32)
         present = np.empty(GRAMS, dtype=bool)
         for row, text in enumerate(texts):
@@ -77,10 +80,17 @@ class LanguageModel:
         return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, certainty, 0.0)
 
 
-def landmark_model(texts: list[str], languages: list[str]) -> LanguageModel:
-    present = np.zeros((len(texts), GRAMS), dtype=bool)
-    for row, text in enumerate(texts):
-        mark_grams(text, present[row])
+def gram_flags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The gram flags of each text, as bits."""
+    for batch in batches:
+        for text in batch.text:
+            present = np.zeros(GRAMS, dtype=bool)
+            mark_grams(text, present)
+            yield pd.DataFrame({"flags": [np.packbits(present).tobytes()]})
+
+
+def landmark_model(flags: list[bytes], languages: list[str]) -> LanguageModel:
+    present = np.stack([np.unpackbits(np.frombuffer(own, np.uint8), count=GRAMS).view(bool) for own in sorted(set(flags))])
     grams = np.flatnonzero(present.any(axis=0))
     landmarks = present[:, grams].astype(np.float32)
     landmarks /= np.sqrt(np.maximum(landmarks.sum(axis=1, keepdims=True), 1))
@@ -90,17 +100,18 @@ def landmark_model(texts: list[str], languages: list[str]) -> LanguageModel:
 def train_languages(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang), from about ``max_rows`` of its rows at most.
 
-    Rows without text or language take no part.  Only landmark texts and the
-    kernel values of the sample reach the driver.
+    Rows without text or language take no part.  Only the gram flags
+    of landmark texts, of any length, and the kernel values of the sample reach the driver.
     """
     spark = labelled.sparkSession
     rows = bounded_sample(labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null"),
                           "doc_id", max_rows)
-    chosen = (rows.where(F.octet_length("text").between(1, LANDMARK_BYTES))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LANDMARKS).collect())
+    written = rows.where(F.octet_length("text") > 0).withColumn("place", F.xxhash64("doc_id"))
+    chosen = [row.place for row in written.select("place").distinct().orderBy("place").limit(LANDMARKS).collect()]
     if not chosen:
         return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0), np.float32))
-    model = landmark_model([row.text for row in chosen], [])
+    flags = written.where(F.col("place").isin(chosen)).select("text").mapInPandas(gram_flags, "flags binary")
+    model = landmark_model([bytes(row.flags) for row in flags.collect()], [])
     shared = spark.sparkContext.broadcast(model)
 
     def kernel_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

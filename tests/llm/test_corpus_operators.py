@@ -253,6 +253,14 @@ def test_unquoted_short_and_digit_free_secrets_are_masked(spark):
     assert {n: masked[n] for n in values} == {n: form.format(secrets.MASK) for n, (form, _) in values.items()}
 
 
+def test_languages_are_learnt_from_long_texts_alone(spark):
+    own = {"en": "the house and the garden with water ", "de": "das haus und der garten mit wasser "}
+    rows = [(n, own[lang] * (150 + n), lang) for n, lang in enumerate(["en", "de"] * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify_languages(docs, language_id.train_languages(docs)).collect()
+    assert {row.doc_id: row.lang_pred for row in found} == {n: lang for n, _, lang in rows}
+
+
 def test_repeated_rows_are_copies_and_rows_with_one_id_are_not(spark, scratch):
     import corpus_pipeline
 
