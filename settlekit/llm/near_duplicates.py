@@ -19,11 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlekit.llm.components import connected
-from settlekit.llm.similar_documents import shingles
+from settlekit.llm.similar_documents import bitmap, has_bit, shingles
 from settlekit.llm.text import documents, mix
 from settlekit.session import new_work_dir
 
@@ -35,6 +36,7 @@ WINDOW = 256
 LEAST_AGREEING = 42
 BLOCK_SETS = 1024
 HUBS = 32
+MOST_ID_BITS = 27
 FACTORS = np.random.default_rng(12).integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -130,6 +132,22 @@ def linked(sets: list[np.ndarray], labels: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
+def _narrowed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents in ``ids`` (doc_id) and of a few others, without moving texts.
+
+    A bitmap of the hashed ids, of 16 MB at most, is tested where the texts are read.
+    """
+    bits = min(max(8 * ids.count(), 1 << 15).bit_length(), MOST_ID_BITS)
+    found = docs.sparkSession.sparkContext.broadcast(bitmap(ids.select(F.xxhash64("doc_id").alias("key")), bits))
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            yield batch.select(["doc_id", "text"]).filter(pa.array(has_bit(found.value, keys, bits)))
+
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(test, "doc_id long, text string")
+
+
 def _confirmed(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Links (a, b) within each block of ``members`` (node, component, block, label, ties), on the full sets."""
 
@@ -139,7 +157,8 @@ def _confirmed(docs: DataFrame, members: DataFrame) -> DataFrame:
         links = linked([shingles(text) for text in rows.text], rows.label.to_numpy())
         return pd.DataFrame([(ids[x], ids[y]) for x, y in links], columns=["a", "b"], dtype="int64")
 
-    return (docs.select("doc_id", "text").join(members, docs.doc_id == members.node).drop("node")
+    texts = _narrowed(docs, members.select(F.col("node").alias("doc_id")))
+    return (texts.join(members, texts.doc_id == members.node).drop("node")
             .groupBy("component", "block").applyInPandas(confirm, "a long, b long"))
 
 
