@@ -24,6 +24,7 @@ from settlekit.session import new_work_dir
 
 STRIDE = 64
 HEAD_LINKS = 500_000
+ROWS = 500
 B_BITS = 32
 SPACE = "▁"
 # How byte-level vocabularies split a text before they merge bytes.
@@ -101,31 +102,32 @@ class TokenPair:
             raise ValueError("the ids of the byte-level vocabulary must follow its merges")
         self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.a_bytes = [b""] * (max(ranks.values()) + 1)
-        for entry, rank in ranks.items():
-            self.a_bytes[rank] = entry
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.a_sizes[list(ranks.values())] = list(map(len, ranks))
         self.b_bytes = [bytes([int(self.b.id_to_piece(n)[3:-1], 16)]) if self.b.is_byte(n) else
                         self.b.id_to_piece(n).replace(SPACE, " ").encode() for n in range(self.b.get_piece_size())]
-        self.a_sizes, self.b_sizes = (np.array([len(entry) for entry in own]) for own in (self.a_bytes, self.b_bytes))
-        names = [str(n) for n in range(max(len(self.a_bytes), len(self.b_bytes)))]
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        names = [str(n) for n in range(max(len(self.a_sizes), len(self.b_sizes)))]
         self.names = [name + mark for mark in ",|;" for name in names]
 
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids by A of a space and the text, and by B of the text; none where the bytes don't come out the same."""
-        ids_a, ids_b = [], self.b.encode([text or "" for text in texts], num_threads=1)
-        for row, text in enumerate(texts):
-            own, whole = self.a.encode_ordinary(f" {text}") if text else [], f" {text}".encode()
-            if not (text and b"".join(map(self.b_bytes.__getitem__, ids_b[row])) == whole
-                    and b"".join(map(self.a_bytes.__getitem__, own)) == whole):
-                own, ids_b[row] = [], []
-            ids_a.append(own)
+    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids by A of a space and the text, and by B of the text; none where the bytes don't come out the same.
+
+        A covers all bytes and alters none, so the tokens of B decide.
+        """
+        none = np.zeros(0, dtype=np.uint32)
+        ids_a, ids_b = [none] * len(texts), [none] * len(texts)
+        for row, own in enumerate(self.b.encode([text or "" for text in texts], num_threads=1)):
+            whole = f" {texts[row]}"
+            if texts[row] and b"".join(map(self.b_bytes.__getitem__, own)) == whole.encode():
+                ids_a[row], ids_b[row] = self.a.encode_to_numpy(whole), np.array(own, dtype=np.uint32)
         return ids_a, ids_b
 
     def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
         """The columns of :func:`align_tokens` for some texts."""
         ids_a, ids_b = self.encode(texts)
         counts_a, counts_b = (np.array([len(ids) for ids in own], dtype=np.int64) for own in (ids_a, ids_b))
-        a, b = (np.array([n for ids in own for n in ids], dtype=np.int64) for own in (ids_a, ids_b))
+        a, b = (np.concatenate(own).astype(np.int64) for own in (ids_a, ids_b))
         starts_a, starts_b = (np.concatenate(([0], np.cumsum(counts))) for counts in (counts_a, counts_b))
         link_a, link_b, cut_a, cut_b = (overlaps(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])) if len(a)
                                         else (np.zeros(0, dtype=np.int64),) * 4)
@@ -212,7 +214,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, head_links: int = HEAD_LI
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, count, best = table.value
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
             own = batch.column("links")
             flat, starts = own.flatten().to_numpy(), np.concatenate(([0], np.cumsum(own.value_lengths().to_numpy(zero_copy_only=False))))
             at = np.minimum(np.searchsorted(links, flat), max(len(links) - 1, 0))
