@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from settlekit.llm.text import documents, text_groups
 from settlekit.session import new_work_dir
 
-STRIDE = 64
+STRIDE = 16
 HEAD_LINKS = 500_000
 ROWS = 500
 B_BITS = 32
@@ -54,7 +54,7 @@ def search_up(ends: np.ndarray, longer: np.ndarray, start: np.ndarray) -> np.nda
 def gallop(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
     """For each value of ``shorter`` the first place of ``longer`` that reaches it.
 
-    Every 64th value is searched from the front, the others from the place of the one before them.
+    Every 16th value is searched from the front, the others from the place of the one before them.
     """
     marks = search_up(shorter[::STRIDE], longer, np.zeros(-(-len(shorter) // STRIDE), dtype=np.int64))
     return search_up(shorter, longer, np.repeat(marks, STRIDE)[:len(shorter)])
@@ -115,19 +115,19 @@ class TokenPair:
 
         A covers all bytes and alters none, so the tokens of B decide.
         """
-        none = np.zeros(0, dtype=np.uint32)
+        none = np.zeros(0, dtype=np.int64)
         ids_a, ids_b = [none] * len(texts), [none] * len(texts)
         for row, own in enumerate(self.b.encode([text or "" for text in texts], num_threads=1)):
             whole = f" {texts[row]}"
             if texts[row] and b"".join(map(self.b_bytes.__getitem__, own)) == whole.encode():
-                ids_a[row], ids_b[row] = self.a.encode_to_numpy(whole), np.array(own, dtype=np.uint32)
+                ids_a[row], ids_b[row] = np.array(self.a.encode_ordinary(whole)), np.array(own)
         return ids_a, ids_b
 
     def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
         """The columns of :func:`align_tokens` for some texts."""
         ids_a, ids_b = self.encode(texts)
         counts_a, counts_b = (np.array([len(ids) for ids in own], dtype=np.int64) for own in (ids_a, ids_b))
-        a, b = (np.concatenate(own).astype(np.int64) for own in (ids_a, ids_b))
+        a, b = (np.concatenate(own) for own in (ids_a, ids_b))
         starts_a, starts_b = (np.concatenate(([0], np.cumsum(counts))) for counts in (counts_a, counts_b))
         link_a, link_b, cut_a, cut_b = (overlaps(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])) if len(a)
                                         else (np.zeros(0, dtype=np.int64),) * 4)
