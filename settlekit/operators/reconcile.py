@@ -166,28 +166,35 @@ MASTER_COLUMNS = ["nsu", "inst_no", "sale_date", "sale_gross", "net", "inst_coun
                   "advance_date", "advance_amount", "deposit_date", "remittance_date"]
 
 
-def reconciliation_master(fact: DataFrame, overrides: DataFrame, deposits: DataFrame,
-                          latest: DataFrame | None = None) -> DataFrame:
-    """The complete instalment master, one row per key of ``latest``.
+def receivable_states(fact: DataFrame) -> DataFrame:
+    """Per key what later versions are measured against: ``newest`` and ``forecast``, each led by its version.
 
-    The newest row and the newest forecast come from one aggregation grouped
-    by key, so the fact is shuffled once and partial aggregation keeps a hot
-    key from landing whole in one task.
+    Both are maxima, so states of parts of the fact combine to the state of the
+    whole (:func:`combined_states`), and partial aggregation keeps a hot key
+    from landing whole in one task.
     """
-    if latest is None:
-        is_fc = c("entry_type") == L.FORECAST
-        payload = [n for n in LATEST_COLUMNS if n not in KEY]
-        per_key = fact.groupBy(*KEY).agg(
-            F.max_by(F.struct(*payload), F.struct(*VERSION)).alias("_n"),
-            F.max_by(F.when(is_fc, c("entry_date")), F.when(is_fc, F.struct(*VERSION))).alias("forecast_date"))
-        f = per_key.select(*KEY, *[c("_n." + n).alias(n) for n in payload], "forecast_date")
-        base = master_base(f, ["forecast_date"])
-    else:
-        base = master_base(latest).join(newest_forecasts(fact), KEY, "left")
+    payload = [n for n in LATEST_COLUMNS if n not in KEY and n not in VERSION]
+    return fact.groupBy(*KEY).agg(
+        F.max(F.struct(*VERSION, *payload)).alias("newest"),
+        F.max(F.when(c("entry_type") == L.FORECAST, F.struct(*VERSION, "entry_date"))).alias("forecast"))
+
+
+def combined_states(states: DataFrame) -> DataFrame:
+    """One state per key from several."""
+    return states.groupBy(*KEY).agg(F.max("newest").alias("newest"), F.max("forecast").alias("forecast"))
+
+
+def latest_of_states(states: DataFrame) -> DataFrame:
+    """The newest version of each key and its ``forecast_date``, from the key's state."""
+    return states.select(*KEY, "newest.*", c("forecast.entry_date").alias("forecast_date"))
+
+
+def complete_master(latest: DataFrame, overrides: DataFrame, deposits: DataFrame) -> DataFrame:
+    """The instalment master of ``latest`` (newest versions with their ``forecast_date``)."""
     ov = chosen_overrides(overrides)
     dates = deposits.select(c("settlement_date").alias("_d")).distinct()
-    m = base.join(ov.select(*KEY, c("advance_date").alias("_ad"), c("advance_amount").alias("_aa"),
-                            F.lit(True).alias("_ov")), KEY, "left")
+    m = master_base(latest, ["forecast_date"]).join(
+        ov.select(*KEY, c("advance_date").alias("_ad"), c("advance_amount").alias("_aa"), F.lit(True).alias("_ov")), KEY, "left")
     m = m.join(dates, (c("acquirer_status") == L.SETTLED) & (c("settlement_date") == c("_d")), "left")
     overridden = F.coalesce(c("_ov"), F.lit(False))
     return m.select(
@@ -202,6 +209,13 @@ def reconciliation_master(fact: DataFrame, overrides: DataFrame, deposits: DataF
     )
 
 
+def reconciliation_master(fact: DataFrame, overrides: DataFrame, deposits: DataFrame,
+                          latest: DataFrame | None = None) -> DataFrame:
+    """The complete instalment master, one row per key of ``latest`` (default: of ``fact``)."""
+    newest = latest_of_states(receivable_states(fact)) if latest is None else latest.join(newest_forecasts(fact), KEY, "left")
+    return complete_master(newest, overrides, deposits)
+
+
 def reconcile_counts(deposits: DataFrame, master: DataFrame) -> DataFrame:
     """The four refresh counts in one row (one aggregation over both tables, no join)."""
     zero = F.lit(0).cast("bigint")

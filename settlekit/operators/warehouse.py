@@ -75,14 +75,16 @@ def statement_verdicts(lines: DataFrame, version: str = L.STATEMENT_LAYOUT_VERSI
 
 def fact_entries(lines: DataFrame, loaded_at: Column | None = None, load_id: Column | str | None = None,
                  version: str = L.STATEMENT_LAYOUT_VERSION, recipients: Iterable[str] | None = None,
-                 verdicts: DataFrame | None = None) -> DataFrame:
+                 verdicts: DataFrame | None = None, checked: DataFrame | None = None) -> DataFrame:
     """Typed records of accepted statement files with file lineage (the entries fact).
 
+    ``checked`` may hold the lines' :func:`checked_entries`, so that they aren't parsed again.
+
     The per-file verdict table joins the records on ``file_name``.  It has one
     row per file, so adaptive execution broadcasts it when its measured size
     allows; otherwise the join stays sort-merge and skewed files are split.
     """
-    checked = checked_entries(lines)
+    checked = checked if checked is not None else checked_entries(lines)
     v = verdicts if verdicts is not None else statement_verdicts(lines, version, recipients, checked)
     accepted = v.filter(c("status") == "SUCESSO").select("file_name", "file_id", "file_ts")
     loaded_at = loaded_at if loaded_at is not None else F.lit(None).cast("timestamp_ntz")
@@ -92,9 +94,9 @@ def fact_entries(lines: DataFrame, loaded_at: Column | None = None, load_id: Col
         loaded_at.cast("timestamp_ntz").alias("loaded_at"), load_id.cast("string").alias("load_id"))
 
 
-def accepted_typed(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+def accepted_typed(lines: DataFrame, verdicts: DataFrame | None = None, checked: DataFrame | None = None) -> DataFrame:
     """Typed records (merchant columns included) of accepted files, with file_ts."""
-    checked = checked_entries(lines)
+    checked = checked if checked is not None else checked_entries(lines)
     v = verdicts if verdicts is not None else statement_verdicts(lines, checked=checked)
     accepted = v.filter(c("status") == "SUCESSO").select("file_name", "file_ts")
     return checked.join(accepted, "file_name").drop("_mask")

@@ -10,8 +10,11 @@ recomputing the validation.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,64 +54,77 @@ def _stage(store: TableStore, name: str, df: DataFrame) -> DataFrame:
 
 
 def load_files(store: TableStore, statement_lines: DataFrame, extract_lines: DataFrame,
-               worklist: DataFrame, run_ts: datetime, stop_at: str | None = None) -> DataFrame:
+               worklist: DataFrame, run_ts: datetime, stop_at: str | None = None, run_id: str | None = None,
+               on_start: Callable[[], None] | None = None) -> DataFrame:
     """Validate and load the work-list files; return one outcome row per work-list file.
 
-    ``worklist`` has file_name, family, reason and folder.  Steps: stage the
-    verdicts, append accepted rows (entries, dimensions, family B tables),
-    then append the ledger rows.  ``stop_at`` ('after_data') raises
-    :class:`IngestStopped` between the data and the ledger, as a crash would.
+    ``worklist`` has file_name, family, reason and folder.  Steps: stage the work
+    list with the ledger versions it is based on, parse every line once into a
+    staged table, judge the files by it, append accepted rows (entries,
+    dimensions, family B tables), then append the ledger rows.  ``stop_at``
+    ('after_parse', 'after_entries', 'after_data', 'after_ledger') raises
+    :class:`IngestStopped` at that point, as a crash would; ``on_start`` is called
+    once the work list is staged.
     """
     load_id = new_load_id(run_ts)
-    wl = _stage(store, f"worklist-{load_id}", worklist.select("file_name", "family", "reason", "folder"))
+
+    def reached(point: str) -> None:
+        if stop_at == point:
+            raise IngestStopped(load_id)
+
+    wl = _stage(store, f"worklist-{load_id}", worklist.select("file_name", "family", "reason", "folder")
+                .join(store.versions(), "file_name", "left"))
+    if on_start is not None:
+        on_start()
     names_a = wl.filter(c("family") == "A").select("file_name")
     names_b = wl.filter(c("family") == "B").select("file_name")
     a_lines = statement_lines.join(names_a, "file_name", "left_semi")
     b_lines = extract_lines.join(names_b, "file_name", "left_semi")
 
     with ThreadPoolExecutor(max_workers=2) as pool:
-        fa = pool.submit(_stage, store, f"verdicts-a-{load_id}", W.statement_verdicts(a_lines))
+        fa = pool.submit(_stage, store, f"parsed-{load_id}", W.checked_entries(a_lines))
         fb = pool.submit(_stage, store, f"verdicts-b-{load_id}", X.extract_verdicts(b_lines, run_ts.date()))
-        va, vb = fa.result(), fb.result()
+        parsed, vb = fa.result(), fb.result()
+    va = _stage(store, f"verdicts-a-{load_id}", W.statement_verdicts(a_lines, checked=parsed))
+    reached("after_parse")
 
-    fact = W.fact_entries(a_lines, loaded_at=F.lit(run_ts), load_id=load_id, verdicts=va).drop("load_id")
+    fact = W.fact_entries(a_lines, loaded_at=F.lit(run_ts), load_id=load_id, verdicts=va, checked=parsed).drop("load_id")
     store.append("entries", fact, load_id)
-    accepted = W.accepted_typed(a_lines, va)
-    stored = store.read("entries", fact.schema.add("load_id", "string")).filter(c("load_id") == load_id)
+    reached("after_entries")
+    accepted = W.accepted_typed(a_lines, va, parsed)
     # The dimension inserts and the family B appends are independent Spark jobs;
     # they run concurrently and all finish before any ledger row is written.
     writes = [
-        lambda: store.insert_missing("dim_date", W.dim_date(stored), DIMENSIONS["dim_date"]),
+        lambda: store.insert_missing("dim_date", W.dim_date(accepted), DIMENSIONS["dim_date"]),
         lambda: store.insert_missing("dim_store", W.dim_store(accepted), DIMENSIONS["dim_store"]),
-        lambda: store.insert_missing("dim_product", W.dim_product(stored), DIMENSIONS["dim_product"]),
-        lambda: store.insert_missing("dim_brand", W.dim_brand(stored), DIMENSIONS["dim_brand"]),
+        lambda: store.insert_missing("dim_product", W.dim_product(accepted), DIMENSIONS["dim_product"]),
+        lambda: store.insert_missing("dim_brand", W.dim_brand(accepted), DIMENSIONS["dim_brand"]),
     ]
     for table, parse in EXTRACT_TABLES.items():
         writes.append(lambda table=table, parse=parse: store.append(table, X.accepted_only(parse(b_lines), vb), load_id))
     _run_all(writes)
-    if stop_at == "after_data":
-        raise IngestStopped(load_id)
+    reached("after_data")
 
     verdicts = (va.select("file_name", "status", "rows", "error", "generated_on")
                 .unionByName(vb.select("file_name", "status", "rows", "error", c("issued_on").alias("generated_on"))))
-    outcomes = C.run_outcomes(wl, verdicts)
+    outcomes = _stage(store, f"outcomes-{load_id}", C.run_outcomes(wl, verdicts))
     run = F.lit(run_ts).cast("timestamp_ntz")
-    ledger_rows = (outcomes.join(verdicts.select("file_name", "generated_on"), "file_name", "left")
-                   .join(wl.select("file_name", "folder"), "file_name")
-                   .select("file_name", "status", "error",
-                           F.coalesce(c("generated_on"), F.to_date(run)).alias("generated_on"),
-                           run.alias("processed_at"),
-                           F.concat_ws("/", c("folder"), c("file_name")).alias("path"),
-                           F.when(c("status") == SUCCESS, F.lit(load_id)).alias("load_id")))
-    store.record(ledger_rows)
-    if stop_at == "after_ledger":
-        raise IngestStopped(load_id)
-    return _stage(store, f"outcomes-{load_id}", outcomes)
+    store.record(outcomes.join(verdicts.select("file_name", "generated_on"), "file_name", "left")
+                 .join(wl.select("file_name", "folder", "version"), "file_name")
+                 .select("file_name", "status", "error",
+                         F.coalesce(c("generated_on"), F.to_date(run)).alias("generated_on"),
+                         run.alias("processed_at"),
+                         F.concat_ws("/", c("folder"), c("file_name")).alias("path"),
+                         F.when(c("status") == SUCCESS, F.lit(load_id)).alias("load_id"),
+                         "version", F.lit(run_id).alias("run_id"), "reason", "rows_loaded"))
+    reached("after_ledger")
+    return outcomes
 
 
 def refresh_reconciliation(store: TableStore, bank: DataFrame, overrides: DataFrame,
                            run_ts: datetime) -> str:
     """Recompute deposits and master from the visible fact; both are committed together."""
+    covers = store.changes()
     fact = store.visible("entries")
     expected = R.expected_deposits(R.latest_entries(fact))
     deposits = R.deposit_match(expected, R.bank_deposits(bank), run_ts=run_ts)
@@ -116,11 +132,12 @@ def refresh_reconciliation(store: TableStore, bank: DataFrame, overrides: DataFr
     deposits.write.parquet(path)
     deposits = store.spark.read.parquet(path)
     master = R.reconciliation_master(fact, overrides, deposits)
-    return store.write_snapshot({"deposits": deposits, "master": master})
+    return store.write_snapshot({"deposits": deposits, "master": master}, covers)
 
 
 def daily_ingest(store: TableStore, landing: DataFrame, statement_lines: DataFrame, extract_lines: DataFrame,
-                 bank: DataFrame, overrides: DataFrame, run_ts: datetime, stop_at: str | None = None) -> DataFrame:
+                 bank: DataFrame, overrides: DataFrame, run_ts: datetime, stop_at: str | None = None,
+                 on_start: Callable[[], None] | None = None) -> DataFrame:
     """The daily run against the store's ledger: work list, load, record, refresh.
 
     Returns one row per work-list file (file_name, family, reason, status,
@@ -129,7 +146,7 @@ def daily_ingest(store: TableStore, landing: DataFrame, statement_lines: DataFra
     """
     manifest = C.file_manifest(landing)
     worklist = C.file_worklist(manifest, store.current_ledger())
-    outcomes = load_files(store, statement_lines, extract_lines, worklist, run_ts, stop_at)
+    outcomes = load_files(store, statement_lines, extract_lines, worklist, run_ts, stop_at, on_start=on_start)
     if store.refresh_due():
         refresh_reconciliation(store, bank, overrides, run_ts)
     return outcomes.select("file_name", "family", "reason", "status", "error", "rows_loaded")
@@ -198,6 +215,34 @@ def retract_and_reload(store: TableStore, statement_lines: DataFrame, extract_li
                     F.coalesce(c("rows_after"), F.lit(0)).cast("bigint").alias("rows_after"), "status"))
 
 
+def stored_rows_per_file(store: TableStore) -> DataFrame:
+    """Rows per file that lie in the loaded tables, hidden ones included."""
+    tables = [store.read(t, "file_name string").select("file_name") for t in LOADED_TABLES]
+    return reduce(DataFrame.unionByName, tables).groupBy("file_name").agg(F.count("*").alias("rows"))
+
+
+def offboard_files(store: TableStore, names: DataFrame, bank: DataFrame, overrides: DataFrame, run_ts: datetime) -> DataFrame:
+    """Erase ``names`` from the loaded tables, refresh reconciliation and count every loaded file's stored rows.
+
+    One row per file loaded before: file_name, family, rows_before, rows_after.
+    """
+    loaded = store.current_ledger().where(c("status") == SUCCESS).select("file_name", C.family_of().alias("family"))
+    before = _stage(store, f"rows-before-{new_load_id(run_ts)}", loaded.join(
+        stored_rows_per_file(store).withColumnRenamed("rows", "rows_before"), "file_name", "left"))
+    store.retract(names, run_ts)
+    store.remove_hidden(LOADED_TABLES, run_ts)
+    if store.refresh_due():
+        refresh_reconciliation(store, bank, overrides, run_ts)
+    return (before.join(stored_rows_per_file(store).withColumnRenamed("rows", "rows_after"), "file_name", "left")
+            .fillna(0, ["rows_before", "rows_after"]))
+
+
+def concurrent_ingests(stores: list[TableStore], *inputs, run_ts: datetime) -> None:
+    """Run the daily ingest through several store objects at once, all from the same work list."""
+    all_started = threading.Barrier(len(stores))
+    _run_all([lambda store=store: daily_ingest(store, *inputs, run_ts, on_start=all_started.wait) for store in stores], len(stores))
+
+
 def onboard_files(store: TableStore, lines: DataFrame, bank: DataFrame, overrides: DataFrame,
                   run_ts: datetime) -> DataFrame:
     """Load further statement files, refresh reconciliation and return the deposit days that changed.

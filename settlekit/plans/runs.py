@@ -8,6 +8,7 @@ the resulting table read back from storage.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from settlekit.operators import control as C
 from settlekit.operators import reconcile as R
 from settlekit.operators import warehouse as W
+from settlekit.plans import incremental as IN
 from settlekit.plans import loading as LD
 from settlekit.session import new_work_dir
 from settlekit.sources.store import TableStore
@@ -116,6 +118,7 @@ def retract_files(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS,
     store = _fresh(spark, "retract")
     LD.load_all(store, lines, xlines, run_ts)
     store.retract(_retract_names(spark, lines, names), run_ts)
+    store.remove_hidden(LD.LOADED_TABLES, run_ts)
     return store.visible("entries").select("file_name", "line_no", "nsu", "inst_no")
 
 
@@ -139,6 +142,41 @@ def onboard_merchant(spark: SparkSession, data_dir: str, merchant: str = "100000
     return LD.onboard_files(store, lines.where(own), bank, overrides, run_ts)
 
 
+def offboard_merchant(spark: SparkSession, data_dir: str, merchant: str = "100000017",
+                      run_ts: datetime = RUN_TS) -> DataFrame:
+    """Load and reconcile all files, then erase those of ``merchant``; each file's stored rows before and after."""
+    bank, overrides = load(spark, data_dir, "bank_lines"), load(spark, data_dir, "advance_overrides")
+    store = _fresh(spark, "offboard")
+    LD.load_all(store, load_all_statements(spark, data_dir), load(spark, data_dir, "extract_lines"), run_ts)
+    LD.refresh_reconciliation(store, bank, overrides, run_ts)
+    place = F.when(C.family_of() == "A", F.lit(3)).otherwise(F.lit(2))
+    own = store.current_ledger().where(F.split_part("file_name", F.lit("_"), place) == merchant).select("file_name")
+    return LD.offboard_files(store, own, bank, overrides, run_ts)
+
+
+def ingest_concurrent(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Two daily runs started together on one store: status and visible rows of each file of their work list."""
+    t = _inputs(spark, data_dir)
+    store = _fresh(spark, "ingest-concurrent", t["load_ledger"])
+    names = LD._stage(store, "names", C.file_worklist(C.file_manifest(t["landing_files"]), store.current_ledger()).select("file_name"))
+    LD.concurrent_ingests([store, TableStore(spark, store.root)], t["landing_files"], t["statement_lines"], t["extract_lines"],
+                          t["bank_lines"], t["advance_overrides"], run_ts=run_ts)
+    return (names.join(store.current_ledger().select("file_name", "status"), "file_name")
+            .join(LD.visible_rows_per_file(store), "file_name", "left")
+            .select("file_name", "status", F.coalesce("rows", F.lit(0)).cast("bigint").alias("n_rows")))
+
+
+def reconcile_changes(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Files arrive in five loads; the instalments that each load after the first one changed."""
+    lines = load_all_statements(spark, data_dir).withColumn("load_no", IN.load_number())
+    bank, overrides = load(spark, data_dir, "bank_lines"), load(spark, data_dir, "advance_overrides")
+    store, reports = _fresh(spark, "reconcile-changes"), []
+    for load_no in range(5):
+        LD.load_all(store, lines.where(c("load_no") == load_no).drop("load_no"), lines.drop("load_no").limit(0), run_ts)
+        reports.append(IN.refresh_changes(store, bank, overrides, run_ts).select(F.lit(load_no).alias("load_no"), "*"))
+    return reduce(DataFrame.unionByName, reports[1:])
+
+
 def reconcile(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Full refresh from the accepted entries; deposits and master committed together, then counted."""
     fact = W.fact_entries(load(spark, data_dir, "statement_lines"))
