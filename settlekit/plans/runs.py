@@ -234,11 +234,3 @@ def deposit_match_stream(spark: SparkSession, data_dir: str, run_ts: datetime =
     """Deposit match over streamed statement files and bank lines."""
     return ST.deposit_match_stream(spark, data_dir, data_dir, new_work_dir(spark, "deposit-stream"), run_ts=run_ts,
                                    statement_glob="statement_lines.parquet", bank_glob="bank_lines.parquet")
-
-
-def ingest_stream(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
-    """The daily ingest driven by a stream of landing events."""
-    t = _inputs(spark, data_dir)
-    return ST.ingest_stream(spark, data_dir, t["landing_files"], t["statement_lines"], t["extract_lines"],
-                            t["load_ledger"], t["bank_lines"], t["advance_overrides"],
-                            new_work_dir(spark, "ingest-stream"), run_ts, landing_glob="landing_files.parquet")

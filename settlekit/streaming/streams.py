@@ -30,6 +30,8 @@ from settlekit.sources.tables import SCHEMAS
 c = F.col
 LINES_SCHEMA = SCHEMAS["statement_lines"]
 BANK_SCHEMA = SCHEMAS["bank_lines"]
+ARRIVAL_SCHEMA = "file_name string, line_no int, is_last boolean, line string"
+STREAM_RUN = "ingest-stream"
 
 
 def stream_reader(spark: SparkSession, schema: str, source: str, glob: str | None = None,
@@ -184,40 +186,55 @@ def current_deposit_match(spark: SparkSession, work_dir: str) -> DataFrame:
     return newest.filter(~c("deleted")).select("settlement_date", *[n for n, _ in DEPOSIT_FIELDS])
 
 
-def ingest_stream(spark: SparkSession, landing_source: str, landing: DataFrame, statement_lines: DataFrame,
-                  extract_lines: DataFrame, ledger: DataFrame, bank: DataFrame, overrides: DataFrame,
-                  work_dir: str, run_ts: datetime, landing_glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The daily ingest driven by a stream of landing events, one micro-batch at a time.
-
-    Each micro-batch takes the file names that landed in it, keeps those on
-    the work list (files already recorded 'SUCESSO' are skipped, 'ERRO' files
-    are retried), loads their lines (a listed file without lines fails),
-    appends accepted rows and ledger rows, refreshes reconciliation when it
-    loaded a file, and logs its outcomes.  The checkpoint records which landing
-    events were processed, so a restart neither skips nor repeats a file.
+def ingest_stream(spark: SparkSession, source: str, landing: DataFrame, ledger: DataFrame, bank: DataFrame,
+                  overrides: DataFrame, work_dir: str, run_ts: datetime, glob: str | None = None,
+                  max_files_per_trigger: int | None = None, stop_at: str | None = None) -> DataFrame:
+    """The daily ingest as a stream of file lines; returns one outcome per processed file.
+
+    ``source`` holds lines of both families as they arrive (``ARRIVAL_SCHEMA``, as
+    :func:`settlekit.sources.landing.landed_file_lines` reads them; a file without
+    lines is one row with ``line_no`` 0).  A file's lines may come in any order,
+    split over micro-batches and repeated.  What has come of a file waits in
+    ``work_dir`` until its last line and all before it are there.  Then the file
+    is loaded once, if the work list of ``landing`` and the starting ``ledger``
+    names it, and reconciliation is refreshed.
+
+    The ledger rows of the stream are its outcomes, and its progress: after a stop
+    at any point a micro-batch runs again for the files that have no row yet.
+    ``stop_at`` stops a load part way (see :func:`settlekit.plans.loading.load_files`).
     """
     store = TableStore(spark, f"{work_dir}/warehouse")
     if not _exists(spark, store.path("ledger")):
         store.seed_ledger(ledger)
-    manifest = C.file_manifest(landing)
-    events = stream_reader(spark, SCHEMAS["landing_files"], landing_source, landing_glob, max_files_per_trigger)
-    outcomes_log = f"{work_dir}/outcomes_log"
+    due = f"{work_dir}/due"
+    if not _exists(spark, due):
+        C.file_worklist(C.file_manifest(landing), ledger).write.mode("overwrite").parquet(due)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        names = batch.select(C.base_name().alias("file_name")).distinct()
-        worklist = C.file_worklist(manifest.join(names, "file_name", "left_semi"), store.current_ledger())
-        out = LD.load_files(store, statement_lines, extract_lines, worklist, run_ts)
-        out.write.mode("append").parquet(outcomes_log)
-        if out.filter(c("status") == C.SUCCESS).limit(1).count() > 0:
+        waiting, arrived = f"{work_dir}/waiting", f"{work_dir}/arrived/batch={batch_id}"
+        if _exists(spark, before := f"{waiting}/batch={batch_id - 1}"):
+            batch = batch.unionByName(spark.read.parquet(before))
+        pending = spark.read.parquet(due).join(_streamed(store).select("file_name"), "file_name", "left_anti")
+        batch.join(pending.select("file_name"), "file_name", "left_semi").distinct().write.mode("overwrite").parquet(arrived)
+        rows = spark.read.parquet(arrived)
+        whole = rows.groupBy("file_name").agg(
+            (F.count_if(c("line_no") > 0) >= F.max(F.when(c("is_last"), c("line_no")))).alias("whole")).where("whole")
+        rows.join(whole, "file_name", "left_anti").write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}")
+        worklist = pending.join(whole, "file_name", "left_semi")
+        if not worklist.isEmpty():
+            lines = rows.where(c("line_no") > 0).select("file_name", "line_no", "line")
+            LD.load_files(store, lines, lines, worklist, run_ts, stop_at, STREAM_RUN)
+        if store.refresh_due():
             LD.refresh_reconciliation(store, bank, overrides, run_ts)
 
-    _run(events.writeStream.foreachBatch(sink), f"{work_dir}/checkpoints/ingest")
-    log = spark.read.parquet(outcomes_log)
-    # A file processed in several micro-batches (failed, then retried) reports its last outcome.
-    return (R.newest_per_key(log.withColumn("_seq", F.monotonically_increasing_id()), key=["file_name"],
-                             version=["_seq"])
-            .select("file_name", "family", "reason", "status", "error", "rows_loaded"))
+    arrivals = stream_reader(spark, ARRIVAL_SCHEMA, source, glob, max_files_per_trigger)
+    _run(arrivals.writeStream.foreachBatch(sink), f"{work_dir}/checkpoints/ingest")
+    return _streamed(store).select("file_name", C.family_of().alias("family"), "reason", "status", "error", "rows_loaded")
+
+
+def _streamed(store: TableStore) -> DataFrame:
+    """Ledger rows that the stream has written."""
+    return store.ledger_log().where(c("run_id") == STREAM_RUN)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
