@@ -117,6 +117,17 @@ def dim_store(typed_accepted: DataFrame) -> DataFrame:
             .select("store_id", "a.selling_merchant", "a.paying_merchant", "a.payee_tax_id"))
 
 
+def dim_store_in_two_loads(typed_accepted: DataFrame, is_later: Column) -> DataFrame:
+    """The store dimension after a first load and one that only added stores not seen before.
+
+    A store keeps the attributes of its oldest version in the first load that
+    had it, so one aggregation gives what two loads would.
+    """
+    first_seen = F.min_by(F.struct("selling_merchant", "paying_merchant", "payee_tax_id"), F.struct(is_later, *VERSION))
+    return typed_accepted.groupBy("store_id").agg(first_seen.alias("a")).select(
+        "store_id", "a.selling_merchant", "a.paying_merchant", "a.payee_tax_id")
+
+
 def dim_product(fact: DataFrame) -> DataFrame:
     """Each decoded product label, used as both code and description."""
     return (fact.select("product").filter(c("product").isNotNull()).distinct()

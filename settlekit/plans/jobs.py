@@ -1,8 +1,9 @@
 """Ready-to-run jobs over a data folder.
 
 Each function takes ``(spark, data_dir)``, reads the landing tables of that
-folder and returns the job's DataFrame, lazily: nothing runs until the caller
-writes or collects it.  Optional keyword arguments carry the job parameters.
+folder and returns the job's DataFrame.  Optional keyword arguments carry the job
+parameters.  Jobs on accepted entries parse the lines once, when they are called,
+and keep the records in the session's shared folder; all else is lazy.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from settlekit.operators import quality as Q
 from settlekit.operators import reconcile as R
 from settlekit.operators import statement as S
 from settlekit.operators import warehouse as W
+from settlekit.session import new_work_dir
 from settlekit.sources.tables import load, load_all_statements
 
 c = F.col
@@ -37,8 +39,22 @@ def _xlines(spark: SparkSession, d: str) -> DataFrame:
     return load(spark, d, "extract_lines")
 
 
+def _parsed_once(spark: SparkSession, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parsed records of statement lines and the verdicts of their files, both stored."""
+    work_dir = new_work_dir(spark, "parsed")
+    W.checked_entries(lines).write.parquet(f"{work_dir}/records")
+    records = spark.read.parquet(f"{work_dir}/records")
+    W.statement_verdicts(lines, checked=records).write.parquet(f"{work_dir}/verdicts")
+    return records, spark.read.parquet(f"{work_dir}/verdicts")
+
+
+def _fact_of(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    records, verdicts = _parsed_once(spark, lines)
+    return W.fact_entries(lines, verdicts=verdicts, checked=records)
+
+
 def _fact(spark: SparkSession, d: str) -> DataFrame:
-    return W.fact_entries(_lines(spark, d))
+    return _fact_of(spark, _lines(spark, d))
 
 
 # Statement parsing and validation ------------------------------------------------
@@ -88,7 +104,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.dim_store(W.accepted_typed(_lines(spark, data_dir)))
+    records, verdicts = _parsed_once(spark, _lines(spark, data_dir))
+    return W.dim_store(W.accepted_typed(records, verdicts, records))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +118,9 @@ def dim_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_insert_missing(spark: SparkSession, data_dir: str, cut: date = DEFAULT_CUT) -> DataFrame:
     """Store dimension of files before ``cut`` plus unseen stores of the later files."""
-    lines = _lines(spark, data_dir)
-    verdicts = W.statement_verdicts(lines)
-    typed = W.accepted_typed(lines, verdicts).join(verdicts.select("file_name", "generated_on"), "file_name")
-    early = typed.filter(c("generated_on") < F.lit(str(cut)).cast("date"))
-    late = typed.filter(c("generated_on") >= F.lit(str(cut)).cast("date"))
-    return W.dim_insert_missing(W.dim_store(early), W.dim_store(late), ["store_id"])
+    records, verdicts = _parsed_once(spark, _lines(spark, data_dir))
+    typed = W.accepted_typed(records, verdicts, records).join(verdicts.select("file_name", "generated_on"), "file_name")
+    return W.dim_store_in_two_loads(typed, c("generated_on") >= F.lit(str(cut)).cast("date"))
 
 
 # Reconciliation ----------------------------------------------------------------------
@@ -205,7 +219,7 @@ def reconciliation_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receivables_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end close: how each payee account's open receivables moved from opening to closing balance."""
-    return CL.receivables_rollforward(W.fact_entries(load_all_statements(spark, data_dir)))
+    return CL.receivables_rollforward(_fact_of(spark, load_all_statements(spark, data_dir)))
 
 
 # Fees ------------------------------------------------------------------------------
@@ -264,7 +278,7 @@ def top_stores_by_fee(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 def daily_fee_anomalies(spark: SparkSession, data_dir: str, window: int = 30, min_days: int = 7,
                         threshold: float = 0.50) -> DataFrame:
     """Store days charged at a rate far from the store's own trailing median."""
-    daily = FE.store_daily_sales(W.fact_entries(load_all_statements(spark, data_dir)))
+    daily = FE.store_daily_sales(_fact_of(spark, load_all_statements(spark, data_dir)))
     return FE.daily_fee_anomalies(daily, window, min_days, threshold)
 
 
@@ -309,7 +323,8 @@ def extract_open_balances(spark: SparkSession, data_dir: str,
 def extract_statement_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payouts per outlet and day that only one of the two file families reports, or both differently."""
     xl = _xlines(spark, data_dir)
-    return CL.extract_statement_crosscheck(W.accepted_typed(load_all_statements(spark, data_dir)),
+    records, verdicts = _parsed_once(spark, load_all_statements(spark, data_dir))
+    return CL.extract_statement_crosscheck(W.accepted_typed(records, verdicts, records),
                                            X.accepted_only(X.extract_financial(xl), X.extract_verdicts(xl)))
 
 

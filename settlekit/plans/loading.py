@@ -201,13 +201,23 @@ def visible_rows_per_file(store: TableStore) -> DataFrame:
     return union.groupBy("file_name").agg(F.count("*").alias("rows"))
 
 
-def retract_and_reload(store: TableStore, statement_lines: DataFrame, extract_lines: DataFrame,
-                       names: DataFrame, run_ts: datetime) -> DataFrame:
-    """Retract ``names`` from every loaded table and the ledger, then load their lines again."""
+def reload_files(store: TableStore, statement_lines: DataFrame, extract_lines: DataFrame,
+                 names: DataFrame, run_ts: datetime) -> DataFrame:
+    """Load the current lines of ``names`` again in place of what was loaded of them.
+
+    The new ledger row of a file replaces the old one, so the file is never
+    missing in between; then its old rows leave the disk.  A name without lines
+    keeps what is loaded.
+    """
     before = _stage(store, f"rows-before-{new_load_id(run_ts)}",
                     names.join(visible_rows_per_file(store), "file_name", "left"))
-    store.retract(names, run_ts)
-    reloaded = load_all(store, statement_lines, extract_lines, run_ts, names)
+    family = C.family_of()
+    present = (statement_lines.where(family == "A").select("file_name")
+               .union(extract_lines.where(family == "B").select("file_name")).distinct())
+    worklist = present.join(names.select("file_name"), "file_name", "left_semi").select(
+        "file_name", family.alias("family"), F.lit("reload").alias("reason"), F.lit("inbox").alias("folder"))
+    reloaded = load_files(store, statement_lines, extract_lines, worklist, run_ts)
+    store.remove_hidden(LOADED_TABLES, run_ts)
     after = visible_rows_per_file(store)
     return (before.join(after.withColumnRenamed("rows", "rows_after"), "file_name", "left")
             .join(reloaded.select("file_name", "status"), "file_name", "left")

@@ -123,11 +123,11 @@ def retract_files(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS,
 
 
 def reprocess_file(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS, names: list[str] | None = None) -> DataFrame:
-    """Load all files, then retract and reload ``names`` (default: the last month's statement files)."""
+    """Load all files, then load ``names`` again (default: the last month's statement files)."""
     lines, xlines = load(spark, data_dir, "statement_lines"), load(spark, data_dir, "extract_lines")
     store = _fresh(spark, "reprocess")
     LD.load_all(store, lines, xlines, run_ts)
-    return LD.retract_and_reload(store, lines, xlines, _retract_names(spark, lines, names), run_ts)
+    return LD.reload_files(store, lines, xlines, _retract_names(spark, lines, names), run_ts)
 
 
 def onboard_merchant(spark: SparkSession, data_dir: str, merchant: str = "100000017",

@@ -88,7 +88,7 @@ def test_retract_then_reload_restores(spark, small_dir, scratch):
     store.retract(names, RUN_TS)
     remaining = store.visible("entries").join(names, "file_name", "left_semi").count()
     assert remaining == 0
-    out = LD.retract_and_reload(store, lines, xlines, names, RUN_TS)
+    out = LD.reload_files(store, lines, xlines, names, RUN_TS)
     assert rows(store.visible("entries").drop("loaded_at", "load_id")) == before
     assert {r.status for r in out.collect()} <= {"SUCESSO", None}
 
