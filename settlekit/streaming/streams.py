@@ -12,7 +12,6 @@ tables do not depend on the order of arrival or the micro-batch split.
 
 from __future__ import annotations
 
-import time
 import uuid
 from datetime import datetime
 
@@ -24,6 +23,7 @@ from settlekit.operators import control as C
 from settlekit.operators import reconcile as R
 from settlekit.operators import warehouse as W
 from settlekit.plans import loading as LD
+from settlekit.sources.changes import ChangingTables
 from settlekit.sources.store import TableStore
 from settlekit.sources.tables import SCHEMAS
 
@@ -58,29 +58,30 @@ def bank_deposits_stream(spark: SparkSession, source: str, work_dir: str, includ
 
     A line id delivered twice counts once (streaming de-duplication keeps the
     ids seen); there is no watermark, so a line for an old date still updates
-    that date.  Each micro-batch appends the updated dates to a change log;
-    the current table is the last change per date.
+    that date.  Each micro-batch adds the updated dates to the current table as a
+    change set.
     """
     lines = stream_reader(spark, BANK_SCHEMA, source, glob, max_files_per_trigger)
     daily = R.bank_deposits(lines.dropDuplicates(["line_id"]), include, exclude)
-    log = f"{work_dir}/bank_daily_log"
+    tables = _bank_tables(spark, work_dir)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log)
+        tables.commit({"daily": batch.withColumn("gone", F.lit(False))})
         if on_batch is not None:
             on_batch(batch.select(c("posted_date").alias("settlement_date")).distinct())
 
-    if not _exists(spark, log):
-        spark.createDataFrame([], "posted_date date, received decimal(15,2), bank_id bigint, n_lines bigint, "
-                                  "batch_id bigint").write.parquet(log)
     _run(daily.writeStream.outputMode("update").foreachBatch(emit), f"{work_dir}/checkpoints/bank")
     return current_bank_deposits(spark, work_dir)
 
 
+def _bank_tables(spark: SparkSession, work_dir: str) -> ChangingTables:
+    return ChangingTables(spark, f"{work_dir}/bank_daily", {"daily": ["posted_date"]})
+
+
 def current_bank_deposits(spark: SparkSession, work_dir: str) -> DataFrame:
-    log = spark.read.parquet(f"{work_dir}/bank_daily_log")
-    return (R.newest_per_key(log, key=["posted_date"], version=["batch_id"])
-            .select("posted_date", "received", "bank_id", "n_lines"))
+    """Daily acquirer credits as of the last micro-batch."""
+    return _bank_tables(spark, work_dir).current(
+        "daily", "posted_date date, received decimal(15,2), bank_id bigint, n_lines bigint")
 
 
 def _accepted_entries_sink(work_dir: str):
@@ -97,8 +98,9 @@ def latest_entries_stream(spark: SparkSession, source: str, work_dir: str, glob:
 
     Two chained queries: the first validates each micro-batch's files and
     appends accepted fact rows; the second keeps, in the state store, the
-    greatest ``(file_ts, file_name, line_no)`` row per key and logs the keys it
-    updates.  A replayed batch only repeats rows, which cannot change a maximum.
+    greatest ``(file_ts, file_name, line_no)`` row per key and adds the keys it
+    updates to the current table as a change set.  A replayed batch only repeats
+    rows, which cannot change a maximum.
     """
     lines = stream_reader(spark, LINES_SCHEMA, source, glob, max_files_per_trigger)
     accepted_schema = W.fact_entries(spark.createDataFrame([], LINES_SCHEMA)).schema
@@ -110,31 +112,30 @@ def latest_entries_stream(spark: SparkSession, source: str, work_dir: str, glob:
                 .parquet(f"{work_dir}/accepted"))
     payload = [n for n in R.LATEST_COLUMNS if n not in R.KEY and n not in R.VERSION]
     newest = accepted.groupBy(*R.KEY).agg(F.max(F.struct(*R.VERSION, *payload)).alias("v"))
-    log = f"{work_dir}/latest_log"
+    tables = _latest_tables(spark, work_dir)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        touched = None
-        if on_batch is not None and batch_id > 0 and _exists(spark, log):
-            # Dates the changed keys contributed to before this batch, also when the batch is run again.
-            before = current_latest_entries(spark, work_dir, batch_id).join(batch.select(*R.KEY), R.KEY, "left_semi")
-            touched = before.select(c("entry_date").alias("settlement_date"))
-        batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        changed = batch.select(*R.KEY, "v.*").select(*R.LATEST_COLUMNS)
+        if on_batch is not None and not _exists(spark, touched := f"{work_dir}/touched/batch={batch_id}"):
+            # Dates of the changed keys before and after, written before the change: a batch that runs again finds them.
+            before = current_latest_entries(spark, work_dir).join(changed.select(*R.KEY), R.KEY, "left_semi")
+            (before.select("entry_date").union(changed.select("entry_date")).distinct()
+             .withColumnRenamed("entry_date", "settlement_date").write.mode("overwrite").parquet(touched))
+        tables.commit({"latest": changed.withColumn("gone", F.lit(False))})
         if on_batch is not None:
-            now = batch.select(c("v.entry_date").alias("settlement_date"))
-            on_batch((now if touched is None else now.unionByName(touched)).distinct())
+            on_batch(spark.read.parquet(touched))
 
     _run(newest.writeStream.outputMode("update").foreachBatch(emit), f"{work_dir}/checkpoints/latest")
     return current_latest_entries(spark, work_dir)
 
 
-def current_latest_entries(spark: SparkSession, work_dir: str, before_batch: int | None = None) -> DataFrame:
-    """Newest version per key, over all micro-batches or only those before ``before_batch``."""
-    log = spark.read.parquet(f"{work_dir}/latest_log")
-    if before_batch is not None:
-        log = log.where(c("batch") < before_batch)
-    best = log.groupBy(*R.KEY).agg(F.max("v").alias("v"))
-    return best.select(*R.KEY, *[c(f"v.{n}").alias(n) for n in R.LATEST_COLUMNS if n not in R.KEY]) \
-        .select(*R.LATEST_COLUMNS)
+def _latest_tables(spark: SparkSession, work_dir: str) -> ChangingTables:
+    return ChangingTables(spark, f"{work_dir}/latest", {"latest": R.KEY})
+
+
+def current_latest_entries(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Newest version per key as of the last micro-batch."""
+    return _latest_tables(spark, work_dir).current("latest", R.latest_schema())
 
 
 def deposit_match_stream(spark: SparkSession, statement_source: str, bank_source: str, work_dir: str,
@@ -145,27 +146,22 @@ def deposit_match_stream(spark: SparkSession, statement_source: str, bank_source
 
     After every micro-batch of either stream, the dates its changes touched
     (a key's old and new entry dates, a bank line's posting date) are matched
-    again against the current state of both streams and appended to a change
-    log; a date left without expected deposits gets a deletion marker.  The
-    current table is the newest log row per date.  Both streams checkpoint,
-    so a restart resumes exactly.
+    again against the current state of both streams; a date left without
+    expected deposits goes from the table.  Both streams checkpoint, so a restart
+    resumes exactly.
     """
-    entries_dir, bank_dir, log = f"{work_dir}/entries", f"{work_dir}/bank", f"{work_dir}/deposit_log"
+    entries_dir, bank_dir, tables = f"{work_dir}/entries", f"{work_dir}/bank", _deposit_tables(spark, work_dir)
 
     def rematch(dates: DataFrame) -> None:
-        latest = (current_latest_entries(spark, entries_dir) if _exists(spark, f"{entries_dir}/latest_log")
-                  else spark.createDataFrame([], R.latest_schema()))
-        bank = (current_bank_deposits(spark, bank_dir) if _exists(spark, f"{bank_dir}/bank_daily_log")
-                else spark.createDataFrame([], "posted_date date, received decimal(15,2), bank_id bigint, n_lines bigint"))
+        latest, bank = current_latest_entries(spark, entries_dir), current_bank_deposits(spark, bank_dir)
         wanted = dates.filter(c("settlement_date").isNotNull()).select(c("settlement_date").alias("entry_date"))
         expected = R.expected_deposits(latest.join(wanted, "entry_date", "left_semi"))
-        matched = R.deposit_match(expected, bank, tolerance, run_ts).withColumn("deleted", F.lit(False))
+        matched = R.deposit_match(expected, bank, tolerance, run_ts).withColumn("gone", F.lit(False))
         gone = (wanted.select(c("entry_date").alias("settlement_date"))
                 .join(expected.select("settlement_date"), "settlement_date", "left_anti")
                 .select("settlement_date", *[F.lit(None).cast(t).alias(n) for n, t in DEPOSIT_FIELDS],
-                        F.lit(True).alias("deleted")))
-        (matched.unionByName(gone).withColumn("seq", F.lit(time.time_ns()))
-         .write.mode("append").parquet(log))
+                        F.lit(True).alias("gone")))
+        tables.commit({"matches": matched.unionByName(gone)})
 
     latest_entries_stream(spark, statement_source, entries_dir, statement_glob, max_files_per_trigger,
                           on_batch=rematch)
@@ -179,11 +175,14 @@ DEPOSIT_FIELDS = [("expected", "decimal(15,2)"), ("n_entries", "bigint"), ("bank
                   ("matched_at", "timestamp_ntz")]
 
 
+def _deposit_tables(spark: SparkSession, work_dir: str) -> ChangingTables:
+    return ChangingTables(spark, f"{work_dir}/deposits", {"matches": ["settlement_date"]})
+
+
 def current_deposit_match(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Newest change per settlement date, without deleted dates."""
-    log = spark.read.parquet(f"{work_dir}/deposit_log")
-    newest = R.newest_per_key(log, key=["settlement_date"], version=["seq"])
-    return newest.filter(~c("deleted")).select("settlement_date", *[n for n, _ in DEPOSIT_FIELDS])
+    """The deposit match as of the last micro-batch."""
+    fields = ", ".join(f"{name} {kind}" for name, kind in [("settlement_date", "date"), *DEPOSIT_FIELDS])
+    return _deposit_tables(spark, work_dir).current("matches", fields)
 
 
 def ingest_stream(spark: SparkSession, source: str, landing: DataFrame, ledger: DataFrame, bank: DataFrame,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from settlekit.operators import reconcile as R
 from settlekit.plans import incremental as IN
 from settlekit.plans import loading as LD
+from settlekit.sources.changes import ChangingTables
 from settlekit.sources.store import TableStore
 from settlekit.sources.tables import load
 
@@ -131,3 +132,19 @@ def test_of_two_rows_of_one_version_the_success_counts(spark, scratch):
     assert [(r.status, r.load_id) for r in store.current_ledger().collect()] == [("SUCESSO", "load-2")]
     store.record(both[1].withColumn("version", F.lit(1)))  # based on an older ledger
     assert store.ledger_log().count() == 3
+
+
+def test_changing_table_merges_its_change_sets(spark, scratch):
+    tables = ChangingTables(spark, os.path.join(scratch, "t"), {"rates": ["id"]})
+    assert tables.current("rates", "id int, rate int").count() == 0
+    expected, folders = {}, []
+    for change in range(12):
+        rows_now = [(n, change, False) for n in range(40 if change == 0 else 3)] + [(30 + change, 0, True)] * (change > 0)
+        expected.update({n: rate for n, rate, gone in rows_now if not gone})
+        for n, _, gone in rows_now:
+            if gone:
+                expected.pop(n, None)
+        tables.commit({"rates": spark.createDataFrame(rows_now, "id int, rate int, gone boolean")})
+        assert {r.id: r.rate for r in tables.current("rates").collect()} == expected
+        folders.append(tables._rows("rates").select("change").distinct().count())
+    assert max(folders) <= 4  # readers never have many change sets to go through
