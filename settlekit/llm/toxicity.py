@@ -30,7 +30,9 @@ INSULT_WORDS = 600
 PLAIN_WORDS = 3000
 LANDMARKS = 400
 SPACED_LETTERS = 4
-FILLERS = "xzqkjw"
+FILLERS = "xeqoknzatjisuwlr"
+INSULT_EVERY = 50
+JOINED_TEXTS = (5, 20, 80)
 THRESHOLD = 0.7
 
 # Bytes that a word keeps: letters, and the trailing bytes of letters beyond ASCII.
@@ -88,28 +90,32 @@ def triple_vector(word: str) -> dict[int, float]:
     return {triple: value / max(stops[-1] - 1, 1) ** 0.5 for triple, value in found.items()}
 
 
+def disguises(insults: list[str]) -> list[str]:
+    """Each insult with one foreign letter put in, at every place inside it."""
+    return [word[:at] + FILLERS[(row + 3 * at) % len(FILLERS)] + word[at:]
+            for row, word in enumerate(insults) if len(word) >= 4 for at in range(1, len(word))]
+
+
 def fit_machine(insults: list[str], plain: list[str]) -> np.ndarray:
     """Train on labelled words; return the weight of every triple, and the offset in the last place.
 
-    Each insult is also learnt with a foreign letter put in near its start and end.
+    Insults are also learnt in disguise.
     """
-    insults = insults + [word[:at] + FILLERS[(row + at) % len(FILLERS)] + word[at:]
-                         for row, word in enumerate(insults) if len(word) >= 4 for at in (2, len(word) - 2)]
-    words, labels = insults + plain, np.array([1.0] * len(insults) + [-1.0] * len(plain))
-    vectors = [triple_vector(word) for word in words]
-    triples = sorted(set().union(*vectors))
-    place = {triple: n for n, triple in enumerate(triples)}
-    rows = np.zeros((len(words), len(triples)), dtype=np.float32)
-    for row, vector in enumerate(vectors):
-        rows[row, [place[triple] for triple in vector]] = list(vector.values())
+    marked = insults + disguises(insults)
     half = min(LANDMARKS // 2, len(insults))
-    chosen = np.concatenate((np.arange(half), len(insults) + np.arange(min(LANDMARKS - half, len(plain)))))
-    landmarks = rows[chosen]
+    chosen = insults[:half] + plain[:LANDMARKS - half]
+    landmarks = np.zeros((len(chosen), TRIPLES), dtype=np.float32)
+    for row, word in enumerate(chosen):
+        vector = triple_vector(word)
+        landmarks[row, list(vector)] = list(vector.values())
     values, basis = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     root = basis[:, kept] / np.sqrt(values[kept])
-    features = np.column_stack(((rows @ landmarks.T) @ root, np.ones(len(rows))))
-    cost = np.where(labels > 0, len(labels) / (2 * len(insults)), len(labels) / (2 * len(plain)))
+    vectors = [triple_vector(word) for word in marked + plain]
+    alike = np.stack([landmarks[:, list(vector)] @ np.array(list(vector.values()), dtype=np.float32) for vector in vectors])
+    features = np.column_stack((alike @ root, np.ones(len(alike))))
+    labels = np.array([1.0] * len(marked) + [-1.0] * len(plain))
+    cost = np.where(labels > 0, len(labels) / (2 * len(marked)), len(labels) / (2 * len(plain)))
     machine = np.zeros(features.shape[1])
     penalty = 0.1 * np.eye(len(machine))
     penalty[-1, -1] = 1e-6
@@ -117,10 +123,15 @@ def fit_machine(insults: list[str], plain: list[str]) -> np.ndarray:
         active = labels * (features @ machine) < 1
         inside = features[active] * cost[active, None]
         machine = np.linalg.solve(inside.T @ features[active] + penalty, inside.T @ labels[active])
-    weights = np.zeros(TRIPLES + 1, dtype=np.float32)
-    weights[triples] = landmarks.T @ (root @ machine[:-1])
-    weights[-1] = machine[-1]
-    return weights
+    return np.append(landmarks.T @ (root @ machine[:-1]), machine[-1]).astype(np.float32)
+
+
+def joined_texts(evidence: np.ndarray) -> np.ndarray:
+    """Evidence of long texts made of several short ones: all of it adds up but the constant."""
+    long = [evidence[:len(evidence) // n * n].reshape(-1, n, evidence.shape[1]).sum(axis=1) for n in JOINED_TEXTS]
+    joined = np.concatenate(long)
+    joined[:, 0] = 1.0
+    return joined
 
 
 @dataclass
@@ -131,7 +142,7 @@ class ToxicityModel:
     mix: np.ndarray
 
     def evidence(self, text: str | None) -> np.ndarray:
-        """What speaks for toxicity: a constant, different insults, a third one, all insults, and length.
+        """What speaks for or against toxicity: a constant, different insults, all insults, and length.
 
         A word counts in full from a machine score of 0.6 and not at all below 0.2.
         Equal words have equal scores, so different scores count different words.
@@ -145,10 +156,21 @@ class ToxicityModel:
         found = np.concatenate(strong) if strong else np.empty(0)
         different = np.unique(found.round(5))
         amount = [float(np.clip((part - 0.2) / 0.4, 0, 1).sum()) for part in (different, found)]
-        return np.array([1.0, min(amount[0], 4.0), np.clip(amount[0] - 2, 0, 1), np.log1p(amount[1]), np.log1p(words) / 5])
+        return np.array([1.0, *amount, words])
 
     def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.evidence(text) @ self.mix, -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(weighed(self.evidence(text)) @ self.mix, -30, 30))))
+
+
+def weighed(evidence: np.ndarray) -> np.ndarray:
+    """Evidence as the last step takes it.
+
+    Insults come at a rate: in a toxic text every few dozen words, in a clean one
+    by chance.  So each speaks for toxicity and each stretch of text against it,
+    and the first different ones count more.
+    """
+    one, different, insults, words = np.moveaxis(evidence, -1, 0)
+    return np.stack([one, np.minimum(different, 4), np.clip(different - 1, 0, 1), insults, words / INSULT_EVERY], axis=-1)
 
 
 def labelled_words(rows: DataFrame) -> tuple[list[str], list[str]]:
@@ -170,6 +192,17 @@ def labelled_words(rows: DataFrame) -> tuple[list[str], list[str]]:
     return [row.word for row in insults.collect()], [row.word for row in plain.collect()]
 
 
+def fit_mix(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton steps, in which both labels weigh the same."""
+    weight = np.where(y > 0, len(y) / (2 * max(y.sum(), 1)), len(y) / (2 * max((1 - y).sum(), 1)))
+    mix = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ mix, -30, 30)))
+        bend = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(mix))
+        mix = mix + np.linalg.solve(bend, x.T @ (weight * (y - p)) - 0.1 * mix)
+    return mix
+
+
 def train_toxicity(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from ``labelled`` (doc_id, text, label 0/1), from about ``max_rows`` rows at most.
 
@@ -188,11 +221,10 @@ def train_toxicity(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Toxici
             yield pd.DataFrame({"label": batch.label, "evidence": [list(shared.value.evidence(t)) for t in batch.text]})
 
     found = rows.mapInPandas(evidence_rows, "label double, evidence array<double>").toPandas()
-    x, y = np.stack(found.evidence), found.label.to_numpy()
-    for _ in range(30):  # logistic regression by Newton steps
-        p = 1 / (1 + np.exp(-np.clip(x @ model.mix, -30, 30)))
-        bend = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(5)
-        model.mix = model.mix + np.linalg.solve(bend, x.T @ (y - p) - 0.1 * model.mix)
+    evidence, y = np.stack(found.evidence), found.label.to_numpy()
+    long = joined_texts(evidence[y == 0])
+    x, y = weighed(np.concatenate((evidence, long))), np.concatenate((y, np.zeros(len(long))))
+    model.mix = fit_mix(x, y)
     return model
 
 

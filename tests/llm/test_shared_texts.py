@@ -1,4 +1,4 @@
-"""Token alignment, near copies and shared openings on small made-up rows, odd ones included, against brute force."""
+"""Token alignment, near copies, shared openings and toxicity on small made-up rows, odd ones included, against brute force."""
 
 import hashlib
 import itertools
@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from settlekit.llm import conversation_trie, near_duplicates, token_alignment
+from settlekit.llm import conversation_trie, near_duplicates, token_alignment, toxicity
 
 SCHEMA = "doc_id long, text string, groups string"
 TEXTS = [None, "", " ", "  two  spaces ", "The house is small.", "THE HOUSE", "naïve café 東京 🙂 x", "already ▁ marked", "tab\tand\nline\x00end",
@@ -183,3 +183,26 @@ def test_conversation_trie(spark, monkeypatch):
     long = TURNS + [(c, turn, "user", f"t{turn if turn < 12 + c else -c}") for c in range(8, 14) for turn in range(20)]
     rows = spark.createDataFrame([(*turn, "clash") for turn in long], schema)
     assert Counter(map(tuple, conversation_trie.conversation_trie(rows).collect())) == expected_trie(long)
+
+
+# Toxicity ------------------------------------------------------------------------------
+
+def test_disguised_insults_count_and_long_clean_texts_do_not(spark):
+    rng = random.Random(8)
+    syllables = ["la", "ro", "mi", "ten", "sol", "ka", "ver", "du", "pen", "iri"]
+    plain = ["".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(500)]
+    insults = ["grumblefig", "snotwick", "blatherhog", "fungwit"]  # made up for this test
+
+    def text(n_insults, disguised=False):
+        words = rng.choices(plain, k=rng.randrange(60, 250))
+        for _ in range(n_insults):
+            word = rng.choice(insults)
+            at = rng.randrange(1, len(word))
+            words.insert(rng.randrange(len(words)), word[:at] + rng.choice("aeioxtz") + word[at:] if disguised else word)
+        return " ".join(words)
+
+    rows = [(n, text(rng.randrange(3, 7) if n % 4 == 0 else 0), int(n % 4 == 0)) for n in range(600)]
+    model = toxicity.train_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    disguised, clean = [[model.score(text(count, True)) >= toxicity.THRESHOLD for _ in range(100)] for count in (5, 0)]
+    assert sum(disguised) >= 90 and sum(clean) <= 2
+    assert all(model.score(" ".join(text(0) for _ in range(80))) < toxicity.THRESHOLD for _ in range(5))
