@@ -103,16 +103,21 @@ def fit_machine(insults: list[str], plain: list[str]) -> np.ndarray:
     """
     marked = insults + disguises(insults)
     half = min(LANDMARKS // 2, len(insults))
-    chosen = insults[:half] + plain[:LANDMARKS - half]
-    landmarks = np.zeros((len(chosen), TRIPLES), dtype=np.float32)
-    for row, word in enumerate(chosen):
-        vector = triple_vector(word)
-        landmarks[row, list(vector)] = list(vector.values())
+    chosen = [triple_vector(word) for word in insults[:half] + plain[:LANDMARKS - half]]
+    triples = sorted(set().union(*chosen))
+    place = {triple: n for n, triple in enumerate(triples)}
+
+    def dense(vector: dict[int, float]) -> np.ndarray:
+        row = np.zeros(len(triples), dtype=np.float32)
+        for triple in place.keys() & vector.keys():
+            row[place[triple]] = vector[triple]
+        return row
+
+    landmarks = np.stack([dense(vector) for vector in chosen])
     values, basis = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     root = basis[:, kept] / np.sqrt(values[kept])
-    vectors = [triple_vector(word) for word in marked + plain]
-    alike = np.stack([landmarks[:, list(vector)] @ np.array(list(vector.values()), dtype=np.float32) for vector in vectors])
+    alike = np.stack([landmarks @ dense(triple_vector(word)) for word in marked + plain])
     features = np.column_stack((alike @ root, np.ones(len(alike))))
     labels = np.array([1.0] * len(marked) + [-1.0] * len(plain))
     cost = np.where(labels > 0, len(labels) / (2 * len(marked)), len(labels) / (2 * len(plain)))
@@ -123,7 +128,10 @@ def fit_machine(insults: list[str], plain: list[str]) -> np.ndarray:
         active = labels * (features @ machine) < 1
         inside = features[active] * cost[active, None]
         machine = np.linalg.solve(inside.T @ features[active] + penalty, inside.T @ labels[active])
-    return np.append(landmarks.T @ (root @ machine[:-1]), machine[-1]).astype(np.float32)
+    weights = np.zeros(TRIPLES + 1, dtype=np.float32)
+    weights[triples] = landmarks.T @ (root @ machine[:-1])
+    weights[-1] = machine[-1]
+    return weights
 
 
 def joined_texts(evidence: np.ndarray) -> np.ndarray:
