@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -150,11 +149,6 @@ class TokenPair:
         }
 
 
-@lru_cache(maxsize=1)
-def token_pair(byte_level_json: str, piece_model: bytes) -> TokenPair:
-    return TokenPair(byte_level_json, piece_model)
-
-
 def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
     """The aligned tokens of every row of ``docs`` (doc_id, text).
 
@@ -167,7 +161,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
         models = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = token_pair(*models.value)
+        pair = TokenPair(*models.value)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for rows in text_groups(texts):
