@@ -110,7 +110,7 @@ def test_word_tokens_equal_the_tokenizer():
     signs = [*"aBcdIKst\'.,!?*#&;:<|>=\n\t éÉßΣςİı日本é1２🙂\u0307\u0301\u0338\u00a0\x85", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
     draw = random.Random(3)
     texts = ["", " ", *("".join(draw.choices(signs, k=draw.randint(1, 30))) for _ in range(20_000))]
-    found = packing.word_tokens(tokenizer.to_str()).encode(texts)
+    found = packing.WordTokens(tokenizer.to_str()).encode(texts)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
         own.ids for own in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
