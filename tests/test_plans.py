@@ -3,7 +3,9 @@ no window or exchange that gathers all rows into one partition, filters pushed t
 
 import pytest
 
+from settlekit.operators import warehouse
 from settlekit.plans import jobs
+from settlekit.sources.tables import load
 
 JOBS = ["deposit_match", "reconciliation_master", "fee_by_product", "reprice_by_band", "top_stores_by_fee",
         "file_verdicts", "fee_rate_audit", "extract_daily_credits", "entry_version_history"]
@@ -20,6 +22,6 @@ def test_plan_has_no_forbidden_operators(spark, small_dir, name):
 
 
 def test_detail_filter_reaches_the_scan(spark, small_dir):
-    df = jobs.fact_entries(spark, small_dir)
+    df = warehouse.fact_entries(load(spark, small_dir, "statement_lines"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "StartsWith(line" in plan and "PushedFilters" in plan
