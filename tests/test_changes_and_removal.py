@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlekit.operators import reconcile as R
+from settlekit.operators import warehouse as W
 from settlekit.plans import incremental as IN
 from settlekit.plans import loading as LD
 from settlekit.sources.changes import ChangingTables
@@ -148,3 +149,10 @@ def test_changing_table_merges_its_change_sets(spark, scratch):
         assert {r.id: r.rate for r in tables.current("rates").collect()} == expected
         folders.append(tables._rows("rates").select("change").distinct().count())
     assert max(folders) <= 4  # readers never have many change sets to go through
+
+
+def test_stores_keep_the_attributes_of_the_load_that_saw_them_first(spark, small_dir):
+    typed = W.accepted_typed(load(spark, small_dir, "statement_backfill"))
+    later = F.col("file_ts") >= F.lit("2025-01-01").cast("timestamp_ntz")
+    two_loads = W.dim_insert_missing(W.dim_store(typed.where(~later)), W.dim_store(typed.where(later)), ["store_id"])
+    assert rows(W.dim_store_in_two_loads(typed, later)) == rows(two_loads) and two_loads.count() > 0
