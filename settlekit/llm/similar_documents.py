@@ -7,13 +7,13 @@ by shared rare shingles, and each group gets a tree whose nodes hold OR-combined
 bitmaps and size ranges.  Walking the tree against itself skips node pairs whose
 largest possible overlap is too small, and pairs that are linked already.
 
-All bounds are safe: no pair at or above the similarity is lost.  Bitmaps have a
-fixed size; in a very large corpus they prune less but lose nothing.
+All bounds are safe: no pair at or above the similarity is lost.  Bitmaps grow with
+what they hold, up to 16 MB; beyond that they prune less but lose nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,10 +26,10 @@ from settlekit.session import new_work_dir
 
 WORDS = 5
 PERCENT = 75
-ROOT_BITS = 27
-CLASS_BITS = 25
+MOST_BITS = 27
+PLACES_PER_KEY = 16
 CLASSES = (2, 4, 16, 64)
-ID_BITS = 24
+CHUNK_KEYS = 1_000_000
 BLOCK_SETS = 1024
 TASK_SETS = 2048
 LEAF_SETS = 32
@@ -73,6 +73,12 @@ def bitmap(keys: DataFrame, bits: int) -> np.ndarray:
     return found.reshape(-1)
 
 
+def fitted(keys: DataFrame) -> tuple[np.ndarray, int]:
+    """A bitmap of column ``key`` that is sparse unless it reaches the largest size, and its number of address bits."""
+    bits = min(max(PLACES_PER_KEY * keys.count(), 1 << 15).bit_length(), MOST_BITS)
+    return bitmap(keys, bits), bits
+
+
 def has_bit(found: np.ndarray, keys: np.ndarray, bits: int) -> np.ndarray:
     place = (keys & np.uint64((1 << bits) - 1)).astype(np.int64)
     return (found[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
@@ -162,60 +168,114 @@ def _prefixes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, n_shingles long, set_id long, prefix array<long>")
 
 
+def _membership(ids: DataFrame) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A filter of batches with ``id_hash``: keeps the documents in ``ids`` (doc_id) and a few others."""
+    found, bits = fitted(ids.select(F.xxhash64("doc_id").alias("key")))
+    shared = ids.sparkSession.sparkContext.broadcast(found)
+    return lambda batch: batch[has_bit(shared.value, batch.id_hash.to_numpy(np.int64).view(np.uint64), bits)]
+
+
+def _repeated(sets: DataFrame, column: str, chosen: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """(key, count) of the hashes that several arrays in ``column`` of the ``chosen`` rows hold, written to the shared folder.
+
+    A key is the lower bits of a hash, enough to tell the corpus's hashes apart.
+    Each task counts its own hashes first and sends them packed, four bytes and a
+    count each, so a very frequent one costs one entry per task.  Counts stop at
+    255 per task.
+    """
+    spark = sets.sparkSession
+    total = sets.agg(F.sum(F.size(column))).first()[0] or 0
+    bucket_bits = max(8, (total // CHUNK_KEYS).bit_length())
+
+    def packed(waiting: list[np.ndarray]) -> pd.DataFrame:
+        own, counts = np.unique(np.concatenate(waiting) & np.int64((1 << (32 + bucket_bits)) - 1), return_counts=True)
+        low, counts = own.astype(np.uint32), np.minimum(counts, 255).astype(np.uint8)
+        buckets, starts = np.unique(own >> 32, return_index=True)
+        cuts = list(zip(starts, np.append(starts[1:], len(own))))
+        return pd.DataFrame({"bucket": buckets, "low": [low[x:y].tobytes() for x, y in cuts],
+                             "counts": [counts[x:y].tobytes() for x, y in cuts]})
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, held = [], 0
+        for batch in batches:
+            for keys in chosen(batch)[column]:
+                waiting.append(np.asarray(keys, np.int64))
+                held += len(keys)
+                if held >= CHUNK_KEYS:
+                    yield packed(waiting)
+                    waiting, held = [], 0
+        if held:
+            yield packed(waiting)
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        low, place = np.unique(np.frombuffer(b"".join(rows.low), np.uint32), return_inverse=True)
+        counts = np.bincount(place, np.frombuffer(b"".join(rows.counts), np.uint8)).astype(np.int64)
+        several = counts > 1
+        return pd.DataFrame({"key": (np.int64(rows.bucket.iloc[0]) << 32) | low[several].astype(np.int64), "count": counts[several]})
+
+    path = f"{new_work_dir(spark, 'shingle-counts')}/counts"
+    (sets.select(F.xxhash64("doc_id").alias("id_hash"), column).mapInPandas(pack, "bucket long, low binary, counts binary")
+     .groupBy("bucket").applyInPandas(count, "key long, count long").write.parquet(path))
+    return spark.read.parquet(path)
+
+
 def _possible(prefixes: DataFrame) -> DataFrame:
-    """Sets whose prefix meets the root signature often enough to have a partner: (doc_id, set_id)."""
-    spark = prefixes.sparkSession
-    several = (prefixes.select("set_id", F.explode("prefix").alias("key")).groupBy("key")
-               .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high").select("key"))
-    root = spark.sparkContext.broadcast(bitmap(several, ROOT_BITS))
+    """Sets whose prefix meets the root signature often enough to have a partner: (doc_id).
+
+    Of equal sets, the one of the smallest doc_id counts.
+    """
+    firsts = prefixes.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    distinct = _membership(firsts)
+    found, bits = fitted(_repeated(prefixes.where("n_shingles > 0"), "prefix", distinct))
+    root = prefixes.sparkSession.sparkContext.broadcast(found)
 
     def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in map(distinct, batches):
             keep = []
             for size, prefix in zip(batch.n_shingles, batch.prefix):
-                met = np.count_nonzero(has_bit(root.value, np.asarray(prefix, np.int64).view(np.uint64), ROOT_BITS))
+                met = np.count_nonzero(has_bit(root.value, np.asarray(prefix, np.int64).view(np.uint64), bits))
                 keep.append(size > 0 and met >= extra(least_overlap(size)) + 1)
-            yield batch.loc[keep, ["doc_id", "set_id"]]
+            yield batch.loc[np.array(keep, dtype=bool), ["doc_id"]]
 
-    return prefixes.select("doc_id", "set_id", "n_shingles", "prefix").mapInPandas(prune, "doc_id long, set_id long")
+    return (prefixes.select("doc_id", "n_shingles", "prefix", F.xxhash64("doc_id").alias("id_hash"))
+            .mapInPandas(prune, "doc_id long").distinct())
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, tokens) of the documents in ``wanted`` (doc_id), found by a fixed-size bitmap of their ids.
+    """(doc_id, tokens) of the documents in ``wanted`` (doc_id).
 
-    The few others that share a bit with them come along; they can only add links that hold.
+    The few others that come along can only add links that hold.
     """
-    ids = docs.sparkSession.sparkContext.broadcast(bitmap(wanted.select(F.xxhash64("doc_id").alias("key")), ID_BITS))
+
+    chosen = _membership(wanted)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            part = batch[has_bit(ids.value, batch.key.to_numpy(np.int64).view(np.uint64), ID_BITS)]
-            for at in range(0, len(part), 500):
-                some = part.iloc[at:at + 500]
-                yield pd.DataFrame({"doc_id": some.doc_id, "tokens": [shingles(text).view(np.int64) for text in some.text]})
+        for batch in map(chosen, batches):
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at:at + 500]
+                yield pd.DataFrame({"doc_id": part.doc_id, "tokens": [shingles(text).view(np.int64) for text in part.text]})
 
-    return (docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInPandas(read, "doc_id long, tokens array<long>")
-            .where(F.size("tokens") > 0))
+    return (docs.select("doc_id", "text", F.xxhash64("doc_id").alias("id_hash"))
+            .mapInPandas(read, "doc_id long, tokens array<long>").where(F.size("tokens") > 0))
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """Edges (a, b) that tie together all sets with a common shingle in their prefixes, rare shingles first."""
-    counts = sets.select(F.explode("tokens").alias("key")).groupBy("key").count().where("count > 1")
-    path = f"{new_work_dir(sets.sparkSession, 'shingle-counts')}/counts"
-    counts.write.parquet(path)
-    counts = sets.sparkSession.read.parquet(path)
-    frequent = sets.sparkSession.sparkContext.broadcast(
-        [bitmap(counts.where(F.col("count") >= least).select("key"), CLASS_BITS) for least in CLASSES])
+    spark = sets.sparkSession
+    counts = _repeated(sets, "tokens", lambda batch: batch)
+    frequent = spark.sparkContext.broadcast([fitted(counts.where(F.col("count") >= least).select("key")) for least in CLASSES])
 
     def rare_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, tokens in zip(batch.doc_id, batch.tokens):
                 own = np.asarray(tokens, np.int64).view(np.uint64)
-                level = sum(has_bit(found, own, CLASS_BITS).astype(np.int8) for found in frequent.value)
+                level = sum(has_bit(found, own, bits).astype(np.int8) for found, bits in frequent.value)
                 order = np.lexsort((own, level))[:len(own) - least_overlap(len(own)) + 1]
                 yield pd.DataFrame({"doc_id": doc_id, "key": own[order[level[order] > 0]].view(np.int64)})
 
-    posted = sets.mapInPandas(rare_first, "doc_id long, key long")
+    path = f"{new_work_dir(spark, 'shingle-postings')}/posted"
+    sets.mapInPandas(rare_first, "doc_id long, key long").write.parquet(path)
+    posted = spark.read.parquet(path)
     first = posted.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b <> last")
     return posted.join(first, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
 
@@ -236,7 +296,10 @@ def _links(sets: DataFrame, groups: DataFrame) -> DataFrame:
     # Tasks are given out before the sets join, so that only one join moves the sets.
     tasks_of = (groups.join(sizes, "component").withColumn("blocks", blocks)
                 .select("node", "component", F.explode(F.when(F.col("blocks") == 1, F.array(small)).otherwise(meetings)).alias("task")))
-    placed = sets.join(tasks_of, sets.doc_id == tasks_of.node).select("doc_id", "component", "tokens", "task")
+    grouped = _membership(groups.select(F.col("node").alias("doc_id")))
+    moved = sets.withColumn("id_hash", F.xxhash64("doc_id")).mapInPandas(
+        lambda batches: (grouped(batch)[["doc_id", "tokens"]] for batch in batches), "doc_id long, tokens array<long>")
+    placed = moved.join(tasks_of, moved.doc_id == tasks_of.node).select("doc_id", "component", "tokens", "task")
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -263,7 +326,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     _prefixes(docs).write.parquet(f"{work_dir}/prefixes")
     prefixes = spark.read.parquet(f"{work_dir}/prefixes")
 
-    _possible(prefixes).groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").write.parquet(f"{work_dir}/wanted")
+    _possible(prefixes).write.parquet(f"{work_dir}/wanted")
     _sets(docs, spark.read.parquet(f"{work_dir}/wanted")).write.parquet(f"{work_dir}/sets")
     sets = spark.read.parquet(f"{work_dir}/sets")
     linked = connected(_links(sets, connected(_candidates(sets))))

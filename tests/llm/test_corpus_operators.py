@@ -44,6 +44,19 @@ def test_exact_duplicates(docs, none):
     assert exact_dedup.exact_duplicates(none).count() == 0
 
 
+def test_repeated_shingle_hashes(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "CHUNK_KEYS", 50)
+    draw = random.Random(3)
+    pool = [draw.randrange(-2**63, 2**63) for _ in range(300)]
+    sets = [(row, draw.sample(pool, row % 40) + [pool[0]] * (row % 40 > 0)) for row in range(200)]
+    table = spark.createDataFrame(sets, "doc_id long, tokens array<long>").repartition(3)
+    low = 2**40 - 1
+    expected = Counter(key & low for _, keys in sets for key in keys)
+    found = similar_documents._repeated(table, "tokens", lambda batch: batch).collect()
+    assert Counter({row["key"] & low: row["count"] for row in found}) == Counter({k: n for k, n in expected.items() if n > 1})
+    assert similar_documents._repeated(table.where("doc_id < 0"), "tokens", lambda batch: batch).count() == 0
+
+
 def test_similar_documents(docs, none):
     sets = {}
     for n, text in enumerate(TEXTS):
