@@ -64,7 +64,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Of equal texts the largest doc_id stays.  Null counts as empty, so null
     and empty texts are equal to each other.  An empty table gives no rows; a
-    repeated row is a further member of its group; other columns are ignored.
+    repeated row is a further member of its group, different texts under one
+    doc_id are told apart, and other columns are ignored.
     """
     spark = docs.sparkSession
     work_dir = new_work_dir(spark, "exact-dedup")
@@ -78,7 +79,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     members = digests.join(groups, "digest")
 
     hits = members.where("group_size > 1").select("doc_id", "digest").distinct()
-    texts = own.select("doc_id", "text").join(hits.hint("shuffle_hash"), "doc_id")
+    texts = own.select("doc_id", "text", F.sha2("text", 256).alias("digest")).join(hits, ["doc_id", "digest"])
     differing = (texts.groupBy("digest").agg((F.min("text") != F.max("text")).alias("differs"))
                  .where("differs").select("digest"))
     differing.write.parquet(f"{work_dir}/differing")

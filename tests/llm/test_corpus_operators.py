@@ -44,6 +44,12 @@ def test_exact_duplicates(docs, none):
     assert exact_dedup.exact_duplicates(none).count() == 0
 
 
+def test_different_texts_of_one_id_are_told_apart(spark):
+    docs = spark.createDataFrame([(1, "one"), (1, "two"), (2, "ONE")], "doc_id long, text string")
+    found = exact_dedup.exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (1, 2, 2, False), (2, 2, 2, True)]
+
+
 def test_repeated_shingle_hashes(spark, monkeypatch):
     monkeypatch.setattr(similar_documents, "CHUNK_KEYS", 50)
     draw = random.Random(3)
