@@ -261,6 +261,15 @@ def test_secrets_are_found_and_masked(spark, none):
     assert secrets.find_secrets(none).count() == 0
 
 
+def test_common_words_are_counted_in_all_texts(spark):
+    # 1000 made-up words occur three times and as many others once, each in a text of its own.
+    number = F.when(F.col("id") < 3000, F.col("id") % 1000).otherwise(F.col("id") - 2000)
+    word = F.translate(F.format_string("%04d", number), "0123456789", "abcdefghij")
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), word.alias("text"))
+    expected = {"".join("abcdefghij"[int(digit)] for digit in f"{n:04d}") for n in range(1000)}
+    assert set(secrets.common_words(docs)) == expected
+
+
 def test_unquoted_short_and_digit_free_secrets_are_masked(spark):
     # The credentials are made up for this test.
     values = {0: ("API_KEY={} set", "a1b2c3d4e5f6a7b8c9d0"), 1: ("see /page?token={}&page=2", "f9e8d7c6b5a4f3e2d1c0"),
