@@ -126,6 +126,17 @@ PARSED_FIELDS = {
 }
 
 
+def _any_bit(flags: Iterable[tuple[int, Column]]) -> Column:
+    """The mask of the bits whose flag is true.
+
+    The bits are combined by a function over an array: Spark then compiles the
+    fields of a record in small methods.  As plain expressions they end up in one
+    method, too large for the JVM to compile, which takes twice as long.
+    """
+    bits = [F.when(flag, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, flag in flags]
+    return F.aggregate(F.array(*bits), F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
+
+
 # Amounts with a rule, which asks for three digits where there is no dot.
 AMOUNT_FIELDS = {
     "sale_gross", "sale_fee", "sale_net", "inst_gross", "inst_fee", "inst_net",
@@ -136,12 +147,8 @@ AMOUNT_FIELDS = {
 @lru_cache(maxsize=None)
 def short_amount_mask() -> Column:
     """Rule bits of the amounts that have a value but too few digits, from the detail text."""
-    mask = F.lit(0).cast("long")
-    for i, name in enumerate(FIELD_RULE_NAMES):
-        if name in AMOUNT_FIELDS:
-            short = (F.length(c(name)) < 3) & (F.locate(".", c(name)) == 0)
-            mask = mask.bitwiseOR(F.when(short, F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
-    return mask
+    return _any_bit((i, (F.length(c(name)) < 3) & (F.locate(".", c(name)) == 0))
+                    for i, name in enumerate(FIELD_RULE_NAMES) if name in AMOUNT_FIELDS)
 
 
 @lru_cache(maxsize=None)
@@ -154,33 +161,26 @@ def typed_field_mask() -> Column:
     detail text.
     """
     raw = {"origin_nsu": "origin_nsu_text"}
-    mask = c("short_amounts")
+    broken = []
     for i, (name, ok) in enumerate(field_rules()):
         if name in PARSED_FIELDS:
             ok = c(name).isNotNull()
         elif name in raw:
             ok = all_digits(c(raw[name]), min_n=1, max_n=6)
-        mask = mask.bitwiseOR(F.when(~ok, F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
-    return mask
+        broken.append((i, ~ok))
+    return c("short_amounts").bitwiseOR(_any_bit(broken))
 
 
 @lru_cache(maxsize=None)
 def field_mask() -> Column:
     """Bit mask of the broken field rules of one detail record (bit i = rule i)."""
-    mask = F.lit(0).cast("long")
-    for i, (_, ok) in enumerate(field_rules()):
-        mask = mask.bitwiseOR(F.when(~ok, F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
-    return mask
+    return _any_bit((i, ~ok) for i, (_, ok) in enumerate(field_rules()))
 
 
 @lru_cache(maxsize=None)
 def constraint_mask(required: tuple[str, ...]) -> Column:
     """Bit mask of the broken table rules, placed after the field-rule bits."""
-    mask = F.lit(0).cast("long")
-    base = len(FIELD_RULE_NAMES)
-    for i, (_, broken) in enumerate(constraint_rules(required)):
-        mask = mask.bitwiseOR(F.when(broken, F.lit(1 << (base + i))).otherwise(F.lit(0)).cast("long"))
-    return mask
+    return _any_bit((len(FIELD_RULE_NAMES) + i, broken) for i, (_, broken) in enumerate(constraint_rules(required)))
 
 
 def mask_messages(mask: Column, names: list[str] = ALL_RULE_NAMES) -> Column:

@@ -19,6 +19,8 @@ from settlekit.functions.columns import (
     all_digits, cut, int_or_null, lookup, real_date, statement_amount, strip_ws, zero_pad,
 )
 
+SECTION_FIELDS = 7
+
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_name, line_no)``; a file captured twice counts once.
@@ -95,20 +97,29 @@ def detail_lines(lines: DataFrame) -> DataFrame:
 
 
 def slice_details(cv: DataFrame) -> DataFrame:
-    """The 49 layout fields of each detail line, trimmed and zero-padded."""
-    return cv.select("file_name", "line_no", *detail_fields())
+    """The 49 layout fields of each detail line, trimmed and zero-padded.
+
+    A character is found by counting from the start of its text, so a line is cut
+    into sections of a few fields first, and the fields are cut from those.
+    """
+    sections, fields = detail_fields()
+    return cv.select("file_name", "line_no", *sections).select("file_name", "line_no", *fields)
 
 
 @lru_cache(maxsize=None)
-def detail_fields() -> list[Column]:
-    """Slicing expressions of the 49 detail fields, built once per process."""
-    fields = []
-    for name, start, end in L.STATEMENT_DETAIL:
-        value = strip_ws(cut("line", start, end))
-        if name in L.STATEMENT_DETAIL_PADS:
-            value = zero_pad(value, L.STATEMENT_DETAIL_PADS[name])
-        fields.append(value.alias(name))
-    return fields
+def detail_fields() -> tuple[list[Column], list[Column]]:
+    """Slicing expressions of the sections of a line and of the 49 detail fields in them, built once per process."""
+    sections, fields = [], []
+    for first in range(0, len(L.STATEMENT_DETAIL), SECTION_FIELDS):
+        group = L.STATEMENT_DETAIL[first:first + SECTION_FIELDS]
+        left, section = min(start for _, start, _ in group), f"_section_{first}"
+        sections.append(cut("line", left, max(end for _, _, end in group)).alias(section))
+        for name, start, end in group:
+            value = strip_ws(cut(section, start - left, end - left))
+            if name in L.STATEMENT_DETAIL_PADS:
+                value = zero_pad(value, L.STATEMENT_DETAIL_PADS[name])
+            fields.append(value.alias(name))
+    return sections, fields
 
 
 def statement_details(lines: DataFrame) -> DataFrame:
