@@ -73,6 +73,11 @@ def statement_verdicts(lines: DataFrame, version: str = L.STATEMENT_LAYOUT_VERSI
     )
 
 
+def file_dates(lines: DataFrame) -> DataFrame:
+    """(file_name, generated_on) of every statement file in ``lines``, from its header alone."""
+    return statement_envelope(lines).select("file_name", real_date(c("generated_on"), "yyyyMMdd").alias("generated_on"))
+
+
 def fact_entries(lines: DataFrame, loaded_at: Column | None = None, load_id: Column | str | None = None,
                  version: str = L.STATEMENT_LAYOUT_VERSION, recipients: Iterable[str] | None = None,
                  verdicts: DataFrame | None = None, checked: DataFrame | None = None) -> DataFrame:

@@ -177,7 +177,7 @@ def statement_load(store: TableStore, statement_lines: DataFrame, run_ts: dateti
     """Load every statement file; one row per file with its header date, status and rows."""
     empty = statement_lines.limit(0)
     out = load_all(store, statement_lines.filter(C.family_of() == "A"), empty, run_ts)
-    dates = W.statement_verdicts(statement_lines).select("file_name", "generated_on")
+    dates = W.file_dates(statement_lines)
     return out.join(dates, "file_name", "left").select("file_name", "generated_on", "status", "rows_loaded")
 
 
@@ -276,7 +276,7 @@ def onboard_files(store: TableStore, lines: DataFrame, bank: DataFrame, override
 
 def accepted_before(statement_lines: DataFrame, cut: date) -> tuple[DataFrame, DataFrame]:
     """Names of statement files whose header date is before / on or after ``cut``."""
-    v = W.statement_verdicts(statement_lines).select("file_name", "generated_on")
+    v = W.file_dates(statement_lines)
     cut_col = F.lit(str(cut)).cast("date")
     early = v.filter(c("generated_on") < cut_col).select("file_name")
     late = v.filter(~(c("generated_on") < cut_col) | c("generated_on").isNull()).select("file_name")

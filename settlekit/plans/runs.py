@@ -105,7 +105,7 @@ def _retract_names(spark: SparkSession, lines: DataFrame, names: list[str] | Non
     """The named files; by default the statement files generated in the last month of the data."""
     if names is not None:
         return spark.createDataFrame([(name,) for name in names], "file_name string")
-    v = W.statement_verdicts(lines).select("file_name", "generated_on")
+    v = W.file_dates(lines)
     last = v.agg(F.max("generated_on").alias("m")).first()["m"]
     if last is None:
         return v.select("file_name").limit(0)
