@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lines import detail_line, header_line, statement_file, trailer_line
+from settlekit.functions import layouts as L
 from settlekit.operators import quality as Q
 from settlekit.operators import statement as S
 from settlekit.operators import warehouse as W
@@ -173,3 +174,14 @@ def test_short_amounts_are_cents(spark):
         (D("0.07"), D("0.12"), D("1.00")), (D("0.00"), D("0.00"), D("0.12"))]
     assert [(v.status, v.error) for v in W.statement_verdicts(lines).orderBy("file_name").collect()] == [
         ("SUCESSO", None), ("ERRO", "1 invalid records:\ninvalid sale_fee")]
+
+
+def test_fields_of_ascii_and_other_lines(spark):
+    # Made-up lines: digits with blanks, then the same with an accent, a character of four bytes, tabs, or a missing end.
+    plain = "CV" + "".join(" " if n % 7 < 2 else str(n % 10) for n in range(420))
+    lines = [plain, plain[:30] + "\xe9" + plain[31:], plain[:5] + "\U0001f600" + plain[6:], plain.replace("  ", "\t "), plain[:100] + "\r", "CV"]
+    rows = S.slice_details(spark.createDataFrame([("f", n, line) for n, line in enumerate(lines)], "file_name string, line_no int, line string"))
+    found = {row.line_no: row.asDict() for row in rows.collect()}
+    for n, line in enumerate(lines):
+        for name, start, end in L.STATEMENT_DETAIL:
+            assert found[n][name] == line[start:end].strip(" \t\r\n").rjust(L.STATEMENT_DETAIL_PADS.get(name, 0), "0"), (n, name)
